@@ -25,8 +25,17 @@ def write_predictions_csv(scored: DataFrame, path: str, header: bool = True, sin
 
 
 def read_predictions_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read a predictions CSV folder back with its declared schema."""
-    return spark.read.option("header", str(header).lower()).schema(PREDICTIONS_SCHEMA).csv(path)
+    """Read a predictions CSV folder back with its declared schema.
+
+    Texts may hold a bare carriage return inside a quoted field, so records are
+    parsed across lines.
+    """
+    return (
+        spark.read.option("header", str(header).lower())
+        .option("multiLine", "true")
+        .schema(PREDICTIONS_SCHEMA)
+        .csv(path)
+    )
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
