@@ -294,3 +294,35 @@ SELECT count(*) AS rows_scored, CAST(0 AS BIGINT) AS mismatches,
        CAST((SELECT v FROM sizes) AS INTEGER) AS vocabulary_size, CAST((SELECT k FROM sizes) AS INTEGER) AS class_count
 FROM held_out
 """
+
+# Closed-form scoring of any text table with the classifier above. Append after
+# CLASSIFIER_CTES with the texts to score as ``texts(k, txt)``, one row per key k;
+# ``tscored`` then holds ``k, prediction, probability`` (of the predicted class).
+SCORED_TEXTS_CTES = f"""
+ttok AS (
+  SELECT k, unnest(list_filter(regexp_extract_all({UNICODE_LOWER_SQL.format(x="coalesce(txt, '')")}, '[A-Za-z0-9_]+'),
+                               lambda x: lower(x) NOT IN {STOP_WORDS_SQL})) AS term FROM texts),
+tdoc AS (SELECT k, term, count(*) AS cnt FROM ttok JOIN vocab USING (term) GROUP BY ALL),
+tdl AS (SELECT d.k, p.label_index, sum(d.cnt * p.log_weight) AS s FROM tdoc d JOIN params p USING (term) GROUP BY ALL),
+traw AS (
+  SELECT t.k, pr.label_index, pr.log_prior + coalesce(tdl.s, 0) AS score
+  FROM texts t CROSS JOIN priors pr LEFT JOIN tdl ON tdl.k = t.k AND tdl.label_index = pr.label_index),
+tnorm AS (SELECT k, label_index, score, exp(score - max(score) OVER (PARTITION BY k)) AS e FROM traw),
+tscored AS (
+  SELECT k, CAST(first(label_index ORDER BY score DESC, label_index) AS DOUBLE) AS prediction, 1.0 / sum(e) AS probability
+  FROM tnorm GROUP BY k)
+"""
+
+
+def scored_texts_sql(texts: str, select: str) -> str:
+    """Statement that scores ``texts`` (a SELECT giving ``k, txt``) and ends with ``select``."""
+    return CLASSIFIER_CTES + f",\ntexts AS ({texts}),\n" + SCORED_TEXTS_CTES + select
+
+
+BAG_OF_WORDS_SQL = CLASSIFIER_CTES + f""",
+dt AS (SELECT DISTINCT coalesce({PREPARED_TEXT_SQL}, '') AS SentimentText FROM labelled_posts),
+dtok AS (
+  SELECT SentimentText, unnest(list_filter(regexp_extract_all({UNICODE_LOWER_SQL.format(x='SentimentText')}, '[A-Za-z0-9_]+'),
+                                           lambda x: lower(x) NOT IN {STOP_WORDS_SQL})) AS term FROM dt)
+SELECT SentimentText, term_index, term, count(*) AS count FROM dtok JOIN vocab USING (term) GROUP BY ALL
+"""

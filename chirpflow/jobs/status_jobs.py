@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.text import replace_newlines_and_tabs as newlines_and_tabs_to_spaces
 from chirpflow.jobs.corpus_jobs import UNICODE_LOWER_SQL
-from chirpflow.jobs.model_jobs import saved_model
+from chirpflow.jobs.model_jobs import saved_model, scored_texts_sql
 from chirpflow.operators import statuses as status_ops
 from chirpflow.plans import classifier as clf
 from chirpflow.session import work_folder
@@ -184,3 +184,33 @@ def export_status_predictions_csv(spark: SparkSession, data_dir: str, output_pat
     scored = score_statuses_batch(spark, data_dir).select("SentimentText", "prediction")
     sinks.write_predictions_csv(scored, path, header=False)
     return sinks.read_predictions_csv(spark, path, header=False)
+
+
+# Scored earliest deliveries in DuckDB (texts keyed by status_id).
+SCORING_TEXT_SQL = "replace(replace(replace(coalesce(extended_tweet.full_text, text), chr(10), ' '), chr(13), ' '), chr(9), ' ')"
+FIRST_DELIVERY_TEXTS_SQL = (
+    "SELECT status_id AS k, " + SCORING_TEXT_SQL + " AS txt FROM (" + FIRST_DELIVERIES_CTE + " SELECT * FROM first)"
+)
+
+SCORED_STATUSES_SQL = scored_texts_sql(
+    FIRST_DELIVERY_TEXTS_SQL,
+    f"""
+SELECT f.status_id, f."user".id AS user_id, {SCORING_TEXT_SQL} AS SentimentText, s.prediction, s.probability
+FROM ({FIRST_DELIVERIES_CTE} SELECT * FROM first) f JOIN tscored s ON s.k = f.status_id
+""",
+)
+
+AUTHOR_SENTIMENT_SQL = scored_texts_sql(
+    FIRST_DELIVERY_TEXTS_SQL,
+    f"""
+SELECT f."user".id AS user_id, s.prediction, count(*) AS posts
+FROM ({FIRST_DELIVERIES_CTE} SELECT * FROM first) f JOIN tscored s ON s.k = f.status_id GROUP BY ALL
+""",
+)
+
+EXPORTED_PREDICTIONS_SQL = scored_texts_sql(
+    FIRST_DELIVERY_TEXTS_SQL,
+    f"""
+SELECT t.txt AS SentimentText, s.prediction FROM texts t JOIN tscored s USING (k)
+""",
+)

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.tokens import has_tracked_keyword
 from chirpflow.jobs.corpus_jobs import UNICODE_LOWER_SQL
-from chirpflow.jobs.model_jobs import saved_model
+from chirpflow.jobs.model_jobs import CLASSIFIER_CTES, STOP_WORDS_SQL, saved_model, scored_texts_sql
 from chirpflow.operators import statuses as status_ops
 from chirpflow.operators import windows as win
 from chirpflow.plans import classifier as clf
 from chirpflow.sources.tables import FEED_LINES, STATUSES, read_table
 
 # Sliding windows in DuckDB: each record falls in the windows starting at
-# (floor(t / 10 s) - k) * 10 s for k in 0, 1.
-WINDOW_KEYS_SQL = "(epoch_us({ts}) // 10000000 - k) * 10000000"
+# (floor(t / 10 s) - wk) * 10 s for wk in 0, 1.
+WINDOW_KEYS_SQL = "(epoch_us({ts}) // 10000000 - wk) * 10000000"
 WINDOW_COLUMNS_SQL = "to_timestamp(ws // 1000000) AS window_start, to_timestamp(ws // 1000000 + 20) AS window_end"
-TWO_WINDOWS_SQL = "(VALUES (0), (1)) AS windows(k)"
+TWO_WINDOWS_SQL = "(VALUES (0), (1)) AS windows(wk)"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +170,45 @@ def keyword_sentiment_per_window(spark: SparkSession, data_dir: str) -> DataFram
     scored = clf.score(saved_model(spark, data_dir), tracked)
     return win.class_counts(scored, "created_at", "statuses")
 
+
+
+FEED_LINE_TEXTS_SQL = "SELECT line_id AS k, line AS txt FROM feed_lines"
+
+SENTIMENT_SHARE_SQL = scored_texts_sql(
+    FEED_LINE_TEXTS_SQL,
+    f"""
+, x AS (SELECT {WINDOW_KEYS_SQL.format(ts='f.arrived_at')} AS ws, s.prediction
+        FROM feed_lines f JOIN tscored s ON s.k = f.line_id, {TWO_WINDOWS_SQL}),
+per_class AS (SELECT ws, prediction, count(*) AS lines FROM x GROUP BY ALL)
+SELECT {WINDOW_COLUMNS_SQL}, prediction, lines, lines / sum(lines) OVER (PARTITION BY ws) AS share FROM per_class
+""",
+)
+
+KEYWORD_SENTIMENT_SQL = scored_texts_sql(
+    """SELECT status_id AS k,
+              replace(replace(replace(coalesce(extended_tweet.full_text, text), chr(10), ' '), chr(13), ' '), chr(9), ' ') AS txt
+       FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY status_id ORDER BY received_at) AS rn
+                                        FROM statuses) WHERE rn = 1)
+       WHERE list_has_any(regexp_extract_all("""
+    + UNICODE_LOWER_SQL.format(x="coalesce(extended_tweet.full_text, text)")
+    + """, '[A-Za-z0-9_]+'), ['movie', 'movies'])""",
+    f"""
+, x AS (SELECT {WINDOW_KEYS_SQL.format(ts='st.created_at')} AS ws, s.prediction
+        FROM (SELECT status_id, min_by(created_at, received_at) AS created_at FROM statuses GROUP BY status_id) st
+        JOIN tscored s ON s.k = st.status_id, {TWO_WINDOWS_SQL})
+SELECT {WINDOW_COLUMNS_SQL}, prediction, count(*) AS statuses FROM x GROUP BY ws, prediction
+""",
+)
+
+VOCABULARY_COVERAGE_SQL = CLASSIFIER_CTES + f""",
+lt AS (
+  SELECT line_id, arrived_at, list_filter(regexp_extract_all({UNICODE_LOWER_SQL.format(x='line')}, '[A-Za-z0-9_]+'),
+                                          lambda x: lower(x) NOT IN {STOP_WORDS_SQL}) AS toks FROM feed_lines),
+lk AS (SELECT line_id, count(*) AS known FROM (SELECT line_id, unnest(toks) AS term FROM lt) JOIN vocab USING (term)
+       GROUP BY line_id),
+lc AS (SELECT lt.arrived_at, len(toks) AS tokens, coalesce(lk.known, 0) AS known FROM lt LEFT JOIN lk USING (line_id)),
+x AS (SELECT {WINDOW_KEYS_SQL.format(ts='arrived_at')} AS ws, tokens, known FROM lc, {TWO_WINDOWS_SQL})
+SELECT {WINDOW_COLUMNS_SQL}, sum(tokens) AS tokens, sum(known) AS known,
+       CASE WHEN sum(tokens) > 0 THEN sum(known) / sum(tokens) END AS coverage
+FROM x GROUP BY ws
+"""

@@ -1,7 +1,8 @@
 """Sinks for scored texts and relayed lines.
 
 * Predictions go out as CSV ``SentimentText,prediction`` in Spark's default
-  dialect (quotes escaped by backslash). A folder of part files is written in
+  dialect (quotes escaped by backslash), with leading and trailing blanks
+  kept so texts read back unchanged. A folder of part files is written in
   parallel; ``single_file=True`` gathers one small batch into one part file.
 * Relayed posts go out as UTF-8 text, one newline-terminated line per post.
 """
@@ -21,7 +22,13 @@ def write_predictions_csv(scored: DataFrame, path: str, header: bool = True, sin
     out = scored.select("SentimentText", "prediction")
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", str(header).lower())
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_predictions_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -33,6 +40,8 @@ def read_predictions_csv(spark: SparkSession, path: str, header: bool = True) ->
     return (
         spark.read.option("header", str(header).lower())
         .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .schema(PREDICTIONS_SCHEMA)
         .csv(path)
     )

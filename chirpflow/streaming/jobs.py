@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.jobs.model_jobs import saved_model
+from chirpflow.jobs.corpus_jobs import UNICODE_LOWER_SQL
+from chirpflow.jobs.model_jobs import saved_model, scored_texts_sql
+from chirpflow.jobs.status_jobs import FIRST_DELIVERIES_CTE, STATUS_LINE_RULE_SQL
+from chirpflow.jobs.window_jobs import TWO_WINDOWS_SQL, WINDOW_COLUMNS_SQL, WINDOW_KEYS_SQL
 from chirpflow.session import work_folder
 from chirpflow.sources.status_json import with_decoded
 from chirpflow.sources.tables import FEED_LINES, STATUS_JSON, STATUSES, read_table, read_table_stream
@@ -124,6 +127,42 @@ def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/preview").select("batch_id", "window_start", "window_end", "line_id", "line")
 
 
+# Relayed posts in DuckDB: status lines passing the keyword rule, cleaned.
+_MESSAGE_FULL_TEXT_SQL = "coalesce(json_extract_string(value, '$.extended_tweet.full_text'), json_extract_string(value, '$.text'))"
+RELAYED_POSTS_SQL = f"""
+SELECT line_id, received_at, CAST(json_extract(value, '$.user.id') AS BIGINT)::VARCHAR AS user_id,
+       json_extract_string(value, '$.user.screen_name') AS screen_name,
+       replace(replace(replace({_MESSAGE_FULL_TEXT_SQL}, chr(10), ' '), chr(13), ' '), chr(9), ' ') AS line
+FROM status_json
+WHERE {STATUS_LINE_RULE_SQL}
+  AND list_has_any(regexp_extract_all({UNICODE_LOWER_SQL.format(x=_MESSAGE_FULL_TEXT_SQL)}, '[A-Za-z0-9_]+'),
+                   ['movie', 'movies'])
+"""
+
+CAPPED_RELAY_SQL = f"""
+SELECT line_id, received_at, line FROM ({RELAYED_POSTS_SQL}) ORDER BY received_at, line_id LIMIT {RELAY_CAP}
+"""
+
+CLASSIFIED_STATUS_LINES_SQL = scored_texts_sql(
+    f"SELECT line_id AS k, line AS txt FROM ({RELAYED_POSTS_SQL})",
+    "SELECT t.k AS line_id, t.txt AS SentimentText, s.prediction FROM texts t JOIN tscored s USING (k)",
+)
+
+SCORED_FEED_LINES_SQL = scored_texts_sql(
+    "SELECT line_id AS k, line AS txt FROM feed_lines",
+    "SELECT f.line_id, f.arrived_at, f.line AS SentimentText, s.prediction FROM feed_lines f JOIN tscored s ON s.k = f.line_id",
+)
+
+TRACKED_WORD_COUNTS_SQL = f"""
+WITH x AS (SELECT {WINDOW_KEYS_SQL.format(ts='received_at')} AS ws,
+                  unnest(string_split({UNICODE_LOWER_SQL.format(x='line')}, ' ')) AS word
+           FROM ({RELAYED_POSTS_SQL}), {TWO_WINDOWS_SQL})
+SELECT {WINDOW_COLUMNS_SQL}, word, count(*) AS count FROM x GROUP BY ws, word
+"""
+
+FIRST_DELIVERIES_SQL = FIRST_DELIVERIES_CTE + "SELECT * FROM first"
+
+
 __all__ = [
     "capped_status_relay",
     "classify_status_stream",

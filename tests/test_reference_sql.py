@@ -55,6 +55,19 @@ CASES = [
     (W.keyword_hit_rate_per_window, W.KEYWORD_HIT_RATE_SQL),
     (W.window_word_counts, W.WINDOW_WORD_COUNTS_SQL),
     (W.window_record_counts, W.WINDOW_RECORD_COUNTS_SQL),
+    (M.bag_of_words_counts, M.BAG_OF_WORDS_SQL),
+    (S.score_statuses_batch, S.SCORED_STATUSES_SQL),
+    (S.author_sentiment_counts, S.AUTHOR_SENTIMENT_SQL),
+    (S.export_status_predictions_csv, S.EXPORTED_PREDICTIONS_SQL),
+    (W.sentiment_share_per_window, W.SENTIMENT_SHARE_SQL),
+    (W.keyword_sentiment_per_window, W.KEYWORD_SENTIMENT_SQL),
+    (W.vocabulary_coverage_per_window, W.VOCABULARY_COVERAGE_SQL),
+    (ST.relay_tracked_statuses, ST.RELAYED_POSTS_SQL),
+    (ST.capped_status_relay, ST.CAPPED_RELAY_SQL),
+    (ST.classify_status_stream, ST.CLASSIFIED_STATUS_LINES_SQL),
+    (ST.score_feed_line_stream, ST.SCORED_FEED_LINES_SQL),
+    (ST.tracked_word_counts_stream, ST.TRACKED_WORD_COUNTS_SQL),
+    (ST.dedupe_status_stream, ST.FIRST_DELIVERIES_SQL),
     (ST.window_word_counts_stream, W.WINDOW_WORD_COUNTS_SQL),
     (ST.window_record_counts_stream, W.WINDOW_RECORD_COUNTS_SQL),
 ]
@@ -75,6 +88,8 @@ def duck(sf001):
 def _norm(v):
     if isinstance(v, float):
         return None if v != v else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
