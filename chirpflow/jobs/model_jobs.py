@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from chirpflow.jobs.corpus_jobs import PREPARED_TEXT_SQL, SPLIT_BUCKET_SQL, UNICODE_LOWER_SQL, prepared_corpus
 from chirpflow.plans import classifier as clf
 from chirpflow.plans import evaluation
-from chirpflow.plans.training import fit_held_out, labelled_parts, top_predictions, train_and_evaluate
+from chirpflow.plans import model_store
+from chirpflow.plans.training import HeldOut, fit_held_out, labelled_parts, top_predictions, train_and_evaluate
 from chirpflow.session import work_folder
+from chirpflow.sources.tables import LABELLED_POSTS, read_table
 
 
 def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -29,14 +31,19 @@ def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, model_path
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Train the classifier on the export, save it, and load it back from its folder.
+    """The classifier trained on the export, saved and loaded back from its folder.
 
     Jobs that score other tables use the loaded model, exactly as a separate
-    scoring job would after training.
+    scoring job would after training; it is fitted once per application.
     """
-    path = work_folder(spark, "sentiment-model")
-    clf.save_model(fit_held_out(prepared_corpus(spark, data_dir)).model, path)
-    return clf.load_model(path)
+    source = read_table(spark, data_dir, LABELLED_POSTS)
+    return model_store.stored_model(spark, prepared_corpus(spark, data_dir), source)[1]
+
+
+def held_out(spark: SparkSession, data_dir: str) -> HeldOut:
+    """The saved classifier with the labelled training and test parts of the export."""
+    source = read_table(spark, data_dir, LABELLED_POSTS)
+    return model_store.held_out(spark, prepared_corpus(spark, data_dir), source)
 
 
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +76,12 @@ def bag_of_words_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label_index, label, term_index, term, log_prior, log_weight`` of the fitted model."""
-    held = fit_held_out(prepared_corpus(spark, data_dir))
+    held = held_out(spark, data_dir)
     return clf.model_parameters(spark, held.model)
 
 
 def _held_out_scores(spark: SparkSession, data_dir: str):
-    held = fit_held_out(prepared_corpus(spark, data_dir))
+    held = held_out(spark, data_dir)
     return held, held.scored_test()
 
 
@@ -140,7 +147,7 @@ def model_save_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alternative_classifier(spark: SparkSession, data_dir: str, estimator) -> DataFrame:
-    held = fit_held_out(prepared_corpus(spark, data_dir))
+    held = held_out(spark, data_dir)
     featurizer = PipelineModel(stages=held.model.stages[:-1])
     train = featurizer.transform(held.train.withColumn("SentimentText", F.coalesce("SentimentText", F.lit(""))))
     fitted = estimator.fit(train.select("features", "label"))

@@ -22,8 +22,12 @@ from chirpflow.sources.status_json import parse_statuses, reject_lines
 from chirpflow.sources.tables import STATUS_JSON, STATUSES, read_table
 
 
-def _first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_ops.first_deliveries(read_table(spark, data_dir, STATUSES))
+TEXT_FIELDS = ("status_id", "text", "extended_tweet")
+
+
+def _first(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = TEXT_FIELDS) -> DataFrame:
+    """Earliest delivery per status, carrying only ``columns``."""
+    return status_ops.first_deliveries(read_table(spark, data_dir, STATUSES), columns)
 
 
 # Earliest delivery per status in DuckDB; copies at the same instant are equal.
@@ -120,7 +124,7 @@ FROM first
 
 def status_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``status_id, user_id`` (exact decimal text), ``screen_name, cleaned``."""
-    return status_ops.status_authors(_first(spark, data_dir))
+    return status_ops.status_authors(_first(spark, data_dir, (*TEXT_FIELDS, "user")))
 
 
 STATUS_AUTHORS_SQL = FIRST_DELIVERIES_CTE + f"""
@@ -143,7 +147,7 @@ WHERE {KEYWORD_RULE_SQL.format(t=FULL_TEXT_SQL)}
 
 def top_authors_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty authors with the most distinct statuses."""
-    return status_ops.top_authors(_first(spark, data_dir), 20)
+    return status_ops.top_authors(_first(spark, data_dir, ("status_id", "created_at", "user")), 20)
 
 
 TOP_AUTHORS_SQL = FIRST_DELIVERIES_CTE + """
@@ -157,7 +161,7 @@ QUALIFY rank <= 20
 
 def scored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest deliveries scored by the saved classifier (all model columns kept)."""
-    first = _first(spark, data_dir)
+    first = _first(spark, data_dir, (*TEXT_FIELDS, "created_at", "received_at", "user"))
     texts = first.select(
         "status_id", "created_at", "received_at", F.col("user.id").alias("user_id"),
         status_ops.full_text().alias("full_text"), status_ops.scoring_text(first).alias("SentimentText"),

@@ -30,8 +30,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_LINES)
 
 
-def _first(spark: SparkSession, data_dir: str) -> DataFrame:
-    return status_ops.first_deliveries(read_table(spark, data_dir, STATUSES))
+def _first(spark: SparkSession, data_dir: str, time_col: str) -> DataFrame:
+    """Earliest delivery per status with its text fields and one time column."""
+    columns = ("status_id", "text", "extended_tweet", time_col)
+    return status_ops.first_deliveries(read_table(spark, data_dir, STATUSES), columns)
 
 
 def window_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,7 @@ WHERE rank <= 10
 
 def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per window of posting time over distinct statuses, late ones included."""
-    first = _first(spark, data_dir)
+    first = _first(spark, data_dir, "created_at")
     texts = first.select("created_at", status_ops.scoring_text(first).alias("text"))
     return win.word_counts(texts, "created_at", "text")
 
@@ -120,7 +122,7 @@ SELECT {WINDOW_COLUMNS_SQL}, word, count(*) AS count FROM x GROUP BY ws, word
 
 def keyword_hit_rate_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival window: distinct statuses, keyword hits and the hit rate."""
-    return win.keyword_hit_rates(_first(spark, data_dir), status_ops.full_text(), "received_at")
+    return win.keyword_hit_rates(_first(spark, data_dir, "received_at"), status_ops.full_text(), "received_at")
 
 
 KEYWORD_HIT_RATE_SQL = f"""
@@ -163,7 +165,7 @@ def sentiment_share_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_sentiment_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per posting-time window and predicted class: keyword-tracked distinct statuses."""
-    first = _first(spark, data_dir)
+    first = _first(spark, data_dir, "created_at")
     tracked = first.where(has_tracked_keyword(status_ops.full_text())).select(
         "created_at", status_ops.scoring_text(first).alias("SentimentText")
     )

@@ -23,24 +23,27 @@ def full_text() -> Column:
     return F.coalesce(F.col("extended_tweet.full_text"), F.col("text"))
 
 
-def first_deliveries(statuses: DataFrame) -> DataFrame:
+def first_deliveries(statuses: DataFrame, columns: tuple[str, ...] = STATUS_COLUMNS) -> DataFrame:
     """One row per ``status_id``: the delivery with the smallest ``received_at``.
 
     Rows equal in ``status_id`` and ``received_at`` are copies, so any of them
-    may be kept. Adds ``deliveries`` and ``last_received_at``.
+    may be kept. Adds ``deliveries`` and ``last_received_at``. Only ``columns``
+    are carried through the aggregation, so a report that needs a few fields
+    reads only those from the scan.
     """
-    row = F.struct(*[F.col(c) for c in STATUS_COLUMNS])
+    keep = [c for c in columns if c != "status_id"]
+    row = F.struct(*[F.col(c) for c in keep])
     agg = statuses.groupBy("status_id").agg(
         F.min_by(row, F.col("received_at")).alias("first"),
         F.count(F.lit(1)).alias("deliveries"),
         F.max("received_at").alias("last_received_at"),
     )
-    return agg.select("first.*", "deliveries", "last_received_at")
+    return agg.select("status_id", *[F.col(f"first.{c}").alias(c) for c in keep], "deliveries", "last_received_at")
 
 
 def distinct_statuses(statuses: DataFrame) -> DataFrame:
     """Delivery summary per status, content from its earliest delivery."""
-    first = first_deliveries(statuses)
+    first = first_deliveries(statuses, ("status_id", "created_at", "received_at", "user"))
     return first.select(
         "status_id",
         "created_at",
