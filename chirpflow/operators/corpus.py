@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import strip_line_breaks
+from chirpflow.operators.ranking import rank_rows
 from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA
 
 # Raw export column -> prepared corpus column.
@@ -62,11 +63,13 @@ def class_distribution(corpus: DataFrame, label_col: str = "Sentiment") -> DataF
     """``rank, sentiment, rows``: rows per exact label value, null its own group.
 
     All groups are returned, ranked by rows descending then label (null first).
-    Ranking happens after the aggregation, over one row per distinct label.
+    Ranking happens after the aggregation, over one row per distinct label, and
+    is distributed (``rank_rows``), so a dirty label column with very many
+    distinct values is never ranked in one task.
     """
     counts = corpus.groupBy(F.col(label_col).alias("sentiment")).agg(F.count(F.lit(1)).alias("rows"))
     order = [F.col("rows").desc(), F.col("sentiment").asc_nulls_first()]
-    return counts.select(_rank(order).alias("rank"), "sentiment", "rows")
+    return rank_rows(counts, order).select("rank", "sentiment", "rows")
 
 
 def most_repeated_texts(corpus: DataFrame, n: int = 20, text_col: str = "SentimentText") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.text import space_split_words
 from chirpflow.functions.tokens import classifier_tokens, has_tracked_keyword
 from chirpflow.functions.windows import WINDOW_LENGTH, WINDOW_SLIDE, flatten_window, sliding_window
+from chirpflow.operators.ranking import rank_rows
 
 MESSAGE_PREFIX = "Tweets in this batch: "
 
@@ -59,13 +60,16 @@ def rank_words(counts: DataFrame, top: int | None = None) -> DataFrame:
 
     With ``top`` only the first ``top`` ranks are kept; Spark then applies the
     limit per window on the map side before the shuffle (group limit), so a
-    window with many distinct words ships only its candidates.
+    window with many distinct words ships only its candidates. Without ``top``
+    every word is ranked with ``rank_rows``, which spreads the busiest window
+    over several tasks instead of sorting it in one.
     """
-    ranking = Window.partitionBy("window_start").orderBy(F.col("count").desc(), F.col("word").asc())
+    order = [F.col("count").desc(), F.col("word").asc()]
+    if top is None:
+        return rank_rows(counts, order, ["window_start"])
+    ranking = Window.partitionBy("window_start").orderBy(*order)
     ranked = counts.withColumn("rank", F.row_number().over(ranking).cast("int"))
-    if top is not None:
-        ranked = ranked.where(F.col("rank") <= top)
-    return ranked
+    return ranked.where(F.col("rank") <= top)
 
 
 def keyword_hit_rates(first: DataFrame, text, ts_col: str = "received_at") -> DataFrame:
