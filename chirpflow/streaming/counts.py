@@ -46,6 +46,57 @@ def start_word_counts(
     return start(counts, name, checkpoint, handle, trigger, output_mode="update")
 
 
+def start_ranked_words(
+    lines: DataFrame,
+    ts_col: str,
+    text_col: str,
+    out_dir: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    watermark: str = DEFAULT_WATERMARK,
+    top: int | None = None,
+    hashtags_only: bool = False,
+    echo: bool = True,
+) -> StreamingQuery:
+    """Start ranking words of each window once the window has closed.
+
+    The count aggregation runs in append mode, so a micro-batch receives only
+    windows the watermark has closed, each exactly once with its final counts;
+    the batch ranks them and writes ``ranked/batch_id=N``.
+    """
+    counts = win.word_counts(lines.withWatermark(ts_col, watermark), ts_col, text_col, hashtags_only)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = win.rank_words(batch, top)
+        write_batch_parquet(ranked, f"{out_dir}/ranked", batch_id)
+        if echo:
+            ranked.where(F.col("rank") <= 3).orderBy("window_start", "rank").show(10, truncate=False)
+
+    return start(counts, "ranked-window-words", checkpoint, handle, trigger, output_mode="append")
+
+
+def rank_open_windows(
+    spark: SparkSession, lines: DataFrame, ts_col: str, text_col: str, out_dir: str,
+    top: int | None = None, hashtags_only: bool = False,
+) -> DataFrame:
+    """Rank the windows a bounded replay left open, from the replayed rows.
+
+    At the end of a replay the newest windows are still open (no later record
+    moved the watermark past them). Their ranks come from a batch count over
+    the rows of windows not yet written; together with ``ranked/`` this gives
+    every window exactly once.
+    """
+    ranked_root = f"{out_dir}/ranked"
+    try:
+        done = spark.read.parquet(ranked_root).select("window_start").distinct()
+    except Exception:
+        done = None
+    counts = win.word_counts(lines, ts_col, text_col, hashtags_only)
+    if done is not None:
+        counts = counts.join(done, "window_start", "left_anti")
+    return win.rank_words(counts, top)
+
+
 def start_record_counts(
     lines: DataFrame,
     ts_col: str,

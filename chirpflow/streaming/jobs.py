@@ -81,6 +81,23 @@ def window_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
 
 
+def ranked_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of each 20 s line-stream window ranked by count, then word.
+
+    The stream ranks each window in the micro-batch that closes it; the windows
+    still open when the replay ends are ranked from the replayed rows.
+    """
+    out, ckpt = _folders(spark, "ranked-window-words")
+    query = counts.start_ranked_words(
+        read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER
+    )
+    run_replay(query)
+    cols = ["window_start", "window_end", "word", "count", "rank"]
+    closed = spark.read.parquet(f"{out}/ranked").select(*cols)
+    still_open = counts.rank_open_windows(spark, read_table(spark, data_dir, FEED_LINES), "arrived_at", "line", out)
+    return closed.unionByName(still_open.select(*cols))
+
+
 def window_record_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final record counts and messages per sliding 20 s window of the line stream."""
     out, ckpt = _folders(spark, "window-record-counts")
@@ -167,6 +184,7 @@ __all__ = [
     "capped_status_relay",
     "classify_status_stream",
     "dedupe_status_stream",
+    "ranked_words_per_window",
     "relay_tracked_statuses",
     "score_feed_line_stream",
     "stream_batch_preview",

@@ -69,6 +69,7 @@ CASES = [
     (ST.tracked_word_counts_stream, ST.TRACKED_WORD_COUNTS_SQL),
     (ST.dedupe_status_stream, ST.FIRST_DELIVERIES_SQL),
     (ST.window_word_counts_stream, W.WINDOW_WORD_COUNTS_SQL),
+    (ST.ranked_words_per_window, W.RANKED_WORDS_SQL),
     (ST.window_record_counts_stream, W.WINDOW_RECORD_COUNTS_SQL),
 ]
 

@@ -130,3 +130,20 @@ def test_line_scoring_stream_equals_batch(spark, sf0001, scratch):
     csv = read_predictions_csv(spark, f"{out}/predictions", header=True)
     assert csv.columns[:2] == ["SentimentText", "prediction"]
     assert csv.count() == lines.count()
+
+
+def test_ranked_words_rank_closed_windows_then_open_ones(spark, sf001, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(sf001, "feed_lines", "line_id", landing, range(1, PARTS + 1))
+    q = counts.start_ranked_words(
+        read_table_stream(spark, landing, "feed_lines", 1), "arrived_at", "line", out, f"{out}/_checkpoint",
+        REPLAY_TRIGGER, echo=False,
+    )
+    run_replay(q)
+    cols = ["window_start", "window_end", "word", "count", "rank"]
+    closed = spark.read.parquet(f"{out}/ranked").select(*cols)
+    lines = read_table(spark, sf001, "feed_lines")
+    rest = counts.rank_open_windows(spark, lines, "arrived_at", "line", out).select(*cols)
+    assert closed.count() > 0
+    batch = win.rank_words(win.word_counts(lines, "arrived_at", "line")).select(*cols)
+    assert _same(closed.unionByName(rest), batch)
