@@ -40,9 +40,23 @@ class HeldOut:
         return clf.score(self.model, self.test)
 
 
-def labelled_parts(corpus: DataFrame, id_col: str = "ItemID", label_col: str = "Sentiment") -> tuple[DataFrame, DataFrame]:
-    """Training and test parts of the labelled rows (md5 85/15 rule on the id)."""
-    labelled = corpus.where(F.col(label_col).isNotNull()).withColumn("split", split_name(id_col))
+def labelled_parts(
+    corpus: DataFrame, id_col: str = "ItemID", label_col: str = "Sentiment", method: str = "hash"
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test parts of the labelled rows.
+
+    ``method="hash"`` (the default) applies the md5 85/15 rule to the id, which
+    does not depend on partitioning and keeps repeated ids together.
+    ``method="random"`` uses ``randomSplit([0.85, 0.15], seed=100)``, whose
+    result changes with the input's partitioning.
+    """
+    labelled = corpus.where(F.col(label_col).isNotNull())
+    if method == "random":
+        train, test = labelled.randomSplit([0.85, 0.15], seed=100)
+        return train, test
+    if method != "hash":
+        raise ValueError(f"unknown split method: {method}")
+    labelled = labelled.withColumn("split", split_name(id_col))
     train = labelled.where(F.col("split") == "train").drop("split")
     test = labelled.where(F.col("split") == "test").drop("split")
     return train, test
@@ -54,17 +68,22 @@ def fit_held_out(corpus: DataFrame, settings: clf.ClassifierSettings = clf.Class
     return HeldOut(clf.fit_classifier(train, settings), train, test)
 
 
-def top_predictions(scored: DataFrame, classes: tuple[int, ...] = (0, 1), n: int = 10) -> DataFrame:
+def top_predictions(
+    scored: DataFrame, classes: tuple[int, ...] = (0, 1), n: int = 10, by_vector: bool = False
+) -> DataFrame:
     """The ``n`` most confident predictions of each class in ``classes``.
 
     Rows predicted ``k`` rank by the probability of class ``k``, then text, id
-    and label. Spark applies the per-class limit before the shuffle, so only
-    ``n`` candidates per class and task move.
+    and label. With ``by_vector`` they rank by the whole probability vector
+    compared element by element (so by P(class 0) first), as sorting on the
+    vector column does. Spark applies the per-class limit before the shuffle,
+    so only ``n`` candidates per class and task move.
     """
     picked = scored.where(F.col("prediction").isin([float(k) for k in classes]))
     own = F.element_at(F.col("probability"), F.col("prediction").cast("int") + 1)
+    key = F.col("probability") if by_vector else own
     ranking = Window.partitionBy("prediction").orderBy(
-        own.desc(), F.col("SentimentText").asc(), F.col("ItemID").asc(), F.col("Sentiment").asc()
+        key.desc(), F.col("SentimentText").asc(), F.col("ItemID").asc(), F.col("Sentiment").asc()
     )
     ranked = picked.withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= n)
     return ranked.select(

@@ -14,6 +14,7 @@ pass and a missing or retyped column fails at analysis time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LABELLED_POSTS = "labelled_posts"
@@ -103,3 +104,27 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """A line stream from a TCP text source, as ``line_id, arrived_at, line``.
+
+    Each received line becomes a record stamped with its arrival time. The
+    socket source cannot replay after a failure, so it suits demonstrations;
+    production streams should land files in a folder and use
+    ``read_table_stream``. The source gives no line key, so ``line_id`` is the
+    arrival time in microseconds: it grows with arrival, but lines received
+    together share it.
+    """
+    raw = (
+        spark.readStream.format("socket")
+        .option("host", host)
+        .option("port", port)
+        .option("includeTimestamp", True)
+        .load()
+    )
+    return raw.select(
+        F.unix_micros(F.col("timestamp")).alias("line_id"),
+        F.col("timestamp").alias("arrived_at"),
+        F.col("value").alias("line"),
+    )

@@ -65,10 +65,8 @@ class RelayCap:
         # batch sees the same count as its first run.
         if batch_id == 0:
             return self.cap
-        try:
-            done = self.spark.read.parquet(self.records_root).where(F.col("batch_id") < batch_id).count()
-        except Exception:
-            done = 0
+        written = self.spark.read.schema(f"{RELAY_SCHEMA}, batch_id int").parquet(self.records_root)
+        done = written.where(F.col("batch_id") < batch_id).count()
         return max(self.cap - done, 0)
 
 

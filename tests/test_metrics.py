@@ -51,3 +51,37 @@ def test_confusion_counts_name_predicted_class(spark):
     )
     rows = {(r.label, r.prediction): (r.predicted_label, r.rows) for r in evaluation.confusion_counts(df, ["neg", "neu"]).collect()}
     assert rows == {("neg", 0.0): ("neg", 1), ("neg", 1.0): ("neu", 1), ("pos", 1.0): ("neu", 1)}
+
+
+def test_table_metrics_agree_with_mllib_evaluators(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from chirpflow.jobs.model_jobs import held_out
+    from chirpflow.plans import classifier as clf
+
+    held = held_out(spark, sf001)
+    scored = held.scored_test()
+    known = scored.where(F.col("label").isNotNull())
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(known)
+    f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(known)
+    assert evaluation.accuracy(known).first().accuracy == pytest.approx(acc)
+    assert evaluation.weighted_f1(known).first().weighted_f1 == pytest.approx(f1)
+    negative = clf.model_labels(held.model).index("negative")
+    binary = known.select(
+        (F.col("Sentiment") == "negative").cast("double").alias("y"),
+        (F.col("prediction") == float(negative)).cast("double").alias("score"),
+    )
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="y").evaluate(binary)
+    assert evaluation.one_vs_rest_auc(known, negative).first().auc == pytest.approx(auc)
+
+
+def test_random_split_option_partitions_the_labelled_rows(spark, sf001):
+    from chirpflow.jobs.corpus_jobs import prepared_corpus
+    from chirpflow.plans.training import labelled_parts
+
+    corpus = prepared_corpus(spark, sf001)
+    train, test = labelled_parts(corpus, method="random")
+    labelled = corpus.where("Sentiment IS NOT NULL")
+    assert train.count() + test.count() == labelled.count()
+    assert train.unionByName(test).exceptAll(labelled).count() == 0
