@@ -18,7 +18,15 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "chirpflow", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+    """A session with the settings the jobs assume.
+
+    UTC session time; adaptive execution, which coalesces small shuffle
+    partitions and splits skewed join partitions at run time; RocksDB for
+    streaming state, so windows with many distinct words keep their state off
+    the JVM heap; no web UI. On a large cluster also size
+    ``spark.sql.shuffle.partitions`` to about input size / 200 MB and let
+    adaptive execution coalesce it down.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +35,10 @@ def build_session(app_name: str = "chirpflow", master: str | None = None, shuffl
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:

@@ -76,12 +76,29 @@ CASES = [
 TABLES = ("labelled_posts", "statuses", "status_json", "feed_lines")
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = _duck(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    con = _duck(odd_dir)
     yield con
     con.close()
 
@@ -108,3 +125,31 @@ def test_job_matches_reference_sql(spark, duck, sf001, job, sql):
     want = duck.execute(sql)
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in want.description]
     assert _rows(got.collect()) == _rows(want.fetchall())
+
+
+# The same statements on a small copy of the tables with nulls, repeated rows
+# and repeated keys.
+ODD_CASES = [
+    (C.prepare_labelled_corpus, C.PREPARE_LABELLED_CORPUS_SQL),
+    (C.profile_prepared_corpus, C.CORPUS_PROFILE_SQL),
+    (C.validate_labelled_posts, C.EXPORT_DEFECTS_SQL),
+    (C.split_row_counts, C.SPLIT_ROW_COUNTS_SQL),
+    (M.train_and_evaluate_classifier, M.TRAIN_SUMMARY_SQL),
+    (M.score_held_out_corpus, M.HELD_OUT_SCORES_SQL),
+    (M.held_out_weighted_f1, M.WEIGHTED_F1_SQL),
+    (S.status_json_rejects, S.REJECTED_LINES_SQL),
+    (S.distinct_statuses, S.DISTINCT_STATUSES_SQL),
+    (S.top_authors_by_posts, S.TOP_AUTHORS_SQL),
+    (S.score_statuses_batch, S.SCORED_STATUSES_SQL),
+    (W.event_time_word_counts, W.EVENT_TIME_WORD_COUNTS_SQL),
+    (W.keyword_hit_rate_per_window, W.KEYWORD_HIT_RATE_SQL),
+    (ST.dedupe_status_stream, ST.FIRST_DELIVERIES_SQL),
+    (ST.relay_tracked_statuses, ST.RELAYED_POSTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+    got = job(spark, odd_dir)
+    want = duck_odd.execute(sql)
+    assert _rows(got.collect()) == _rows(want.fetchall())
