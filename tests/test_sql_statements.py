@@ -120,7 +120,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, duck, sf001, job, sql):
+def test_job_matches_sql_statement(spark, duck, sf001, job, sql):
     got = job(spark, sf001)
     want = duck.execute(sql)
     assert [c.lower() for c in got.columns] == [d[0].lower() for d in want.description]
@@ -149,7 +149,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
+def test_job_matches_sql_statement_on_odd_rows(spark, duck_odd, odd_dir, job, sql):
     got = job(spark, odd_dir)
     want = duck_odd.execute(sql)
     assert _rows(got.collect()) == _rows(want.fetchall())
