@@ -164,7 +164,7 @@ def scored_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     first = _first(spark, data_dir, (*TEXT_FIELDS, "created_at", "received_at", "user"))
     texts = first.select(
         "status_id", "created_at", "received_at", F.col("user.id").alias("user_id"),
-        status_ops.full_text().alias("full_text"), status_ops.scoring_text(first).alias("SentimentText"),
+        status_ops.full_text().alias("full_text"), status_ops.scoring_text().alias("SentimentText"),
     )
     return clf.score(saved_model(spark, data_dir), texts)
 

@@ -103,7 +103,7 @@ WHERE rank <= 10
 def event_time_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per window of posting time over distinct statuses, late ones included."""
     first = _first(spark, data_dir, "created_at")
-    texts = first.select("created_at", status_ops.scoring_text(first).alias("text"))
+    texts = first.select("created_at", status_ops.scoring_text().alias("text"))
     return win.word_counts(texts, "created_at", "text")
 
 
@@ -167,7 +167,7 @@ def keyword_sentiment_per_window(spark: SparkSession, data_dir: str) -> DataFram
     """Per posting-time window and predicted class: keyword-tracked distinct statuses."""
     first = _first(spark, data_dir, "created_at")
     tracked = first.where(has_tracked_keyword(status_ops.full_text())).select(
-        "created_at", status_ops.scoring_text(first).alias("SentimentText")
+        "created_at", status_ops.scoring_text().alias("SentimentText")
     )
     scored = clf.score(saved_model(spark, data_dir), tracked)
     return win.class_counts(scored, "created_at", "statuses")

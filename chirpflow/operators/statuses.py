@@ -76,7 +76,7 @@ def keyword_tracked(first: DataFrame) -> DataFrame:
     return first.where(has_tracked_keyword(text)).select("status_id", text.alias("full_text"))
 
 
-def scoring_text(first: DataFrame) -> Column:
+def scoring_text() -> Column:
     """Text a status is scored on: full text with LF, CR and tab made spaces."""
     return replace_line_breaks_and_tabs(full_text())
 

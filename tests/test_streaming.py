@@ -33,8 +33,8 @@ def _land(src_dir: str, table: str, order_col: str, landing: str, parts: range)
     for k in parts:
         con.execute(
             f"COPY (SELECT * FROM read_parquet('{src_dir}/{table}.parquet') "
-            f"WHERE ntile_k = {k}) TO '{landing}/{table}-{k}.parquet' (FORMAT parquet)"
-            .replace("WHERE ntile_k", f"QUALIFY ntile({PARTS}) OVER (ORDER BY {order_col})")
+            f"QUALIFY ntile({PARTS}) OVER (ORDER BY {order_col}) = {k}) "
+            f"TO '{landing}/{table}-{k}.parquet' (FORMAT parquet)"
         )
     con.close()
 
