@@ -62,8 +62,11 @@ def token_stages(settings: ClassifierSettings = ClassifierSettings()) -> list:
     tokenizer = RegexTokenizer(
         inputCol=settings.text_col, outputCol=WORDS_COL, pattern="\\W", gaps=True, toLowercase=True, minTokenLength=1
     )
+    # A fixed locale keeps case-insensitive stop-word matching the same on
+    # every machine, whatever the JVM's default locale.
     remover = StopWordsRemover(
-        inputCol=WORDS_COL, outputCol=FILTERED_COL, stopWords=list(settings.stop_words), caseSensitive=False
+        inputCol=WORDS_COL, outputCol=FILTERED_COL, stopWords=list(settings.stop_words), caseSensitive=False,
+        locale="en_US",
     )
     return [tokenizer, remover]
 

@@ -51,3 +51,19 @@ def test_vocabulary_lookup_is_a_broadcast_join(spark, sf001):
     plan = _plan(model_jobs.bag_of_words_counts(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf001):
+    # One author writes a large share of statuses; the per-author counts must be
+    # partially aggregated on the map side before rows move.
+    plan = _plan(status_jobs.top_authors_by_posts(spark, sf001))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(_groupingexpression" in line)
+    assert "partial_count" in lines[exchange + 1]
+
+
+def test_word_counts_combine_before_the_shuffle(spark, sf001):
+    plan = _plan(window_jobs.window_word_counts(spark, sf001))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(window" in line)
+    assert "partial_count" in lines[exchange + 1]
