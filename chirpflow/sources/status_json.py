@@ -69,16 +69,45 @@ def _is_json_object(value: Column) -> Column:
     return F.ltrim(value).startswith("{")
 
 
+def _is_valid_json(value: Column) -> Column:
+    """Strict JSON validity (Spark's variant parser); used only on lines ``from_json`` rejected."""
+    return F.try_parse_json(value).isNotNull()
+
+
+# ``from_json`` hands a non-string JSON value of a string field over as its JSON
+# text ("5", "true", "{...}"). Only texts that look like such a value are
+# checked against the message's own JSON type, so ordinary texts are parsed once.
+LITERAL_LOOKING_TEXT = r"^(-?[0-9][0-9.eE+-]*|true|false|null)$|^[\[{]"
+
+
+# The closing brace of an object, followed only by JSON whitespace.
+OBJECT_END = r"\}[ \t\n\r]*$"
+
+
+def _text_is_json_string(value: Column, text: Column) -> Column:
+    literal_like = text.rlike(LITERAL_LOOKING_TEXT)
+    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.text", "variant"))
+    return F.when(literal_like, F.coalesce(json_type == F.lit("STRING"), F.lit(False))).otherwise(F.lit(True))
+
+
 def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``msg`` (parsed struct) and ``kind`` (status / reject reason) columns."""
+    """Add ``msg`` (parsed struct) and ``kind`` (status / reject reason) columns.
+
+    A line is a status when it is a JSON object whose ``text`` field is a JSON
+    string. Rejects are ``empty`` (blank), ``invalid_json`` or ``not_status``
+    (valid JSON of another shape, such as rate-limit and deletion notices).
+    """
     value = F.col(value_col)
-    msg = decode_message(value)
-    out = lines.withColumn("msg", msg)
+    out = lines.withColumn("msg", decode_message(value))
     parsed_ok = F.col("msg").isNotNull() & F.col("msg._corrupt_record").isNull()
+    text = F.col("msg.text")
     kind = (
         F.when(_is_blank(value), F.lit(REJECT_EMPTY))
-        .when(~parsed_ok, F.lit(REJECT_INVALID_JSON))
-        .when(_is_json_object(value) & F.col("msg.text").isNotNull(), F.lit("status"))
+        .when(~parsed_ok & ~_is_valid_json(value), F.lit(REJECT_INVALID_JSON))
+        .when(~parsed_ok, F.lit(REJECT_NOT_STATUS))
+        # from_json ignores text after the object, but a JSON object ends with "}".
+        .when(~value.rlike(OBJECT_END), F.lit(REJECT_INVALID_JSON))
+        .when(_is_json_object(value) & text.isNotNull() & _text_is_json_string(value, text), F.lit("status"))
         .otherwise(F.lit(REJECT_NOT_STATUS))
     )
     return out.withColumn("kind", kind)

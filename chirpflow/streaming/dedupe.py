@@ -27,7 +27,7 @@ REDELIVERY_GAP = "5 minutes"
 DEFAULT_WATERMARK = "5 minutes"
 
 
-def _earliest(df: DataFrame) -> F.Column:
+def _earliest() -> F.Column:
     return F.min_by(F.struct(*[F.col(c) for c in STATUS_COLUMNS]), F.col("received_at")).alias("first")
 
 
@@ -43,7 +43,7 @@ def start_dedupe(
     sessions = (
         statuses.withWatermark("received_at", watermark)
         .groupBy("status_id", F.session_window("received_at", gap).alias("session"))
-        .agg(_earliest(statuses))
+        .agg(_earliest())
         .select("first.*")
     )
 
@@ -56,4 +56,4 @@ def start_dedupe(
 def flush_open(statuses: DataFrame, emitted: DataFrame) -> DataFrame:
     """First deliveries of statuses the stream has not emitted yet."""
     pending = statuses.join(emitted.select("status_id").distinct(), "status_id", "left_anti")
-    return pending.groupBy("status_id").agg(_earliest(pending)).select("first.*")
+    return pending.groupBy("status_id").agg(_earliest()).select("first.*")

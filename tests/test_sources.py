@@ -26,6 +26,9 @@ MESSAGES = [
     "",
     "   ",
     '{"text": null}',
+    "[1, 2]",
+    '{"text": 5}',
+    '{"text": "a"} trailing',
 ]
 
 
@@ -48,7 +51,10 @@ def test_statuses_are_decoded_exactly(lines):
 
 def test_rejects_carry_a_reason(lines):
     reasons = {r.line_id: r.reason for r in reject_lines(lines).collect()}
-    assert reasons == {3: "not_status", 4: "not_status", 5: "invalid_json", 6: "empty", 7: "empty", 8: "not_status"}
+    assert reasons == {
+        3: "not_status", 4: "not_status", 5: "invalid_json", 6: "empty", 7: "empty", 8: "not_status",
+        9: "not_status", 10: "not_status", 11: "invalid_json",
+    }
 
 
 def test_every_line_is_status_or_reject(lines):
