@@ -147,3 +147,32 @@ def test_ranked_words_rank_closed_windows_then_open_ones(spark, sf001, scratch):
     assert closed.count() > 0
     batch = win.rank_words(win.word_counts(lines, "arrived_at", "line")).select(*cols)
     assert _same(closed.unionByName(rest), batch)
+
+
+def test_word_counts_survive_an_empty_batch_and_a_late_line(spark, sf001, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land(sf001, "feed_lines", "line_id", landing, range(1, PARTS + 1))
+    con = duckdb.connect()
+    # An empty file, then a made-up line stamped 30 s before the newest line
+    # (late, but within the watermark delay).
+    con.execute(
+        f"COPY (SELECT * FROM read_parquet('{sf001}/feed_lines.parquet') LIMIT 0) "
+        f"TO '{landing}/feed_lines-{PARTS + 1}.parquet' (FORMAT parquet)"
+    )
+    con.execute(
+        f"COPY (SELECT max(line_id) + 1 AS line_id, max(arrived_at) - INTERVAL 30 SECOND AS arrived_at, "
+        f"'late  Line' AS line FROM read_parquet('{sf001}/feed_lines.parquet')) "
+        f"TO '{landing}/feed_lines-{PARTS + 2}.parquet' (FORMAT parquet)"
+    )
+    con.close()
+    q = counts.start_word_counts(
+        read_table_stream(spark, landing, "feed_lines", 1), "arrived_at", "line", out, f"{out}/_checkpoint",
+        REPLAY_TRIGGER, echo=False,
+    )
+    run_replay(q)
+    assert q.lastProgress["batchId"] >= PARTS + 1
+    final = counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
+    everything = spark.read.parquet(*[f"{landing}/feed_lines-{k}.parquet" for k in range(1, PARTS + 3)])
+    batch = win.word_counts(everything, "arrived_at", "line").select("window_start", "window_end", "word", "count")
+    assert _same(final, batch)
+    assert final.where("word = 'late'").count() == 2
