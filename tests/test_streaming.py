@@ -176,3 +176,19 @@ def test_word_counts_survive_an_empty_batch_and_a_late_line(spark, sf001, scratc
     batch = win.word_counts(everything, "arrived_at", "line").select("window_start", "window_end", "word", "count")
     assert _same(final, batch)
     assert final.where("word = 'late'").count() == 2
+
+
+def test_dedupe_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    ckpt = f"{out}/_checkpoint"
+    _land(sf001, "statuses", "received_at", landing, range(1, PARTS))
+    run_replay(dedupe.start_dedupe(read_table_stream(spark, landing, "statuses", 1), out, ckpt, REPLAY_TRIGGER))
+    _land(sf001, "statuses", "received_at", landing, range(PARTS, PARTS + 1))
+    q = dedupe.start_dedupe(read_table_stream(spark, landing, "statuses", 1), out, ckpt, REPLAY_TRIGGER)
+    run_replay(q)
+    statuses = read_table(spark, sf001, "statuses")
+    emitted = spark.read.schema(statuses.schema).parquet(f"{out}/first").select(*dedupe.STATUS_COLUMNS)
+    assert emitted.count() == emitted.select("status_id").distinct().count()
+    result = emitted.unionByName(dedupe.flush_open(statuses, emitted).select(*dedupe.STATUS_COLUMNS))
+    first = status_ops.first_deliveries(statuses).select(*dedupe.STATUS_COLUMNS)
+    assert _same(result, first)
