@@ -48,8 +48,12 @@ def build_session(app_name: str = "chirpflow", master: str | None = None, shuffl
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set a private one only if unset."""
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context_dir
     if configured:
+        if not context_dir:
+            # DataFrame.checkpoint() writes to the context's folder.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     private = tempfile.mkdtemp(prefix="chirpflow-")
     spark.conf.set(CHECKPOINT_DIR_KEY, private)
