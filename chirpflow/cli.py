@@ -59,7 +59,8 @@ def cmd_relay(args) -> None:
     spark, trigger, checkpoint, stream = _streaming(args, "relay")
     model = load_model(args.model) if args.model else None
     query, limiter = relay.start_relay(
-        spark, stream(spark, args.input, "status_json"), args.output, checkpoint, trigger, model=model, cap=args.cap
+        spark, stream(spark, args.input, "status_json"), args.output, checkpoint, trigger, model=model, cap=args.cap,
+        single_file=args.single_file,
     )
     relay.run_until_cap(query, limiter)
 
@@ -70,7 +71,8 @@ def cmd_score_lines(args) -> None:
 
     spark, trigger, checkpoint, stream = _streaming(args, "score-lines")
     model = load_model(args.model)
-    _wait(scoring.start_line_scoring(spark, stream(spark, args.input, "feed_lines"), model, args.output, checkpoint, trigger))
+    lines = stream(spark, args.input, "feed_lines")
+    _wait(scoring.start_line_scoring(spark, lines, model, args.output, checkpoint, trigger, single_file=args.single_file))
 
 
 def cmd_word_counts(args) -> None:
@@ -136,6 +138,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--cap", type=int, default=None, help="stop after relaying this many posts")
         elif needs_model:
             p.add_argument("--model", required=True, help="saved classifier folder")
+        if name in ("relay", "score-lines"):
+            p.add_argument("--single-file", action="store_true", help="write each batch's predictions as one file")
         p.set_defaults(func=func)
 
     p = sub.add_parser("report", help="run one report job and show its rows")

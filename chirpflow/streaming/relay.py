@@ -79,8 +79,12 @@ def start_relay(
     model: PipelineModel | None = None,
     cap: int | None = None,
     echo: bool = True,
+    single_file: bool = False,
 ) -> tuple[StreamingQuery, RelayCap | None]:
-    """Start the relay (and, with ``model``, the classification) of a message stream."""
+    """Start the relay (and, with ``model``, the classification) of a message stream.
+
+    With ``single_file`` each batch's predictions go to one CSV part file.
+    """
     decoded = with_decoded(messages)
     records_root = f"{out_dir}/records"
     limiter = RelayCap(spark, records_root, cap) if cap is not None else None
@@ -99,7 +103,9 @@ def start_relay(
             if model is not None:
                 scored = clf.score(model, posts.select("line_id", F.col("line").alias("SentimentText")))
                 scored = scored.select("line_id", "SentimentText", "prediction").persist()
-                sinks.write_predictions_csv(scored, batch_folder(f"{out_dir}/predictions", batch_id), header=True)
+                sinks.write_predictions_csv(
+                    scored, batch_folder(f"{out_dir}/predictions", batch_id), header=True, single_file=single_file
+                )
                 write_batch_parquet(scored, f"{out_dir}/scored", batch_id)
                 if echo:
                     scored.select("SentimentText", "prediction").show(truncate=False)

@@ -31,8 +31,12 @@ def start_line_scoring(
     checkpoint: str,
     trigger: dict | None = None,
     echo: bool = True,
+    single_file: bool = False,
 ) -> StreamingQuery:
-    """Start scoring a ``line_id, arrived_at, line`` stream."""
+    """Start scoring a ``line_id, arrived_at, line`` stream.
+
+    With ``single_file`` each batch's predictions go to one CSV part file.
+    """
     scored = clf.score(model, lines.select("line_id", "arrived_at", F.col("line").alias("SentimentText")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -40,7 +44,9 @@ def start_line_scoring(
         batch.createOrReplaceTempView("scored_lines")
         out = session.sql(OUTPUT_PROJECTION_SQL).persist()
         try:
-            sinks.write_predictions_csv(out, batch_folder(f"{out_dir}/predictions", batch_id), header=True)
+            sinks.write_predictions_csv(
+                out, batch_folder(f"{out_dir}/predictions", batch_id), header=True, single_file=single_file
+            )
             write_batch_parquet(out, f"{out_dir}/scored", batch_id)
             if echo:
                 out.select("SentimentText", "prediction").show(truncate=False)

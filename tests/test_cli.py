@@ -27,3 +27,13 @@ def test_train_then_relay_and_score_once(spark, sf0001, scratch):
     # A second run over the same folder resumes from the checkpoint: nothing new.
     cli.main(["relay", "--input", sf0001, "--output", out, "--model", model, "--once"])
     assert spark.read.parquet(f"{out}/records").count() == relayed
+
+
+def test_score_lines_single_file_per_batch(spark, sf0001, scratch):
+    model = f"{scratch}/model"
+    cli.main(["train", "--data-dir", sf0001, "--model-dir", model])
+    out = f"{scratch}/scored"
+    cli.main(["score-lines", "--input", sf0001, "--model", model, "--output", out, "--once", "--single-file"])
+    parts = [f for f in os.listdir(f"{out}/predictions/batch_id=0") if f.startswith("part-")]
+    assert len(parts) == 1
+    assert spark.read.parquet(f"{out}/scored").count() == spark.read.parquet(f"{sf0001}/feed_lines.parquet").count()
