@@ -25,9 +25,14 @@ from chirpflow.sources.tables import LABELLED_POSTS, read_table
 
 
 def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit on the training part, save the model, report held-out accuracy (one row)."""
+    """Fit on the training part, save the model, report held-out accuracy (one row).
+
+    The saved model becomes the one later jobs of this application score with.
+    """
     path = model_path or work_folder(spark, "sentiment-model")
-    return train_and_evaluate(spark, prepared_corpus(spark, data_dir), path)
+    summary = train_and_evaluate(spark, prepared_corpus(spark, data_dir), path)
+    model_store.register(spark, read_table(spark, data_dir, LABELLED_POSTS), path)
+    return summary
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:

@@ -39,6 +39,19 @@ def stored_model(
     return _STORE[key]
 
 
+def register(
+    spark: SparkSession, source: DataFrame, path: str, settings: clf.ClassifierSettings = clf.ClassifierSettings()
+) -> PipelineModel:
+    """Record a model saved at ``path`` (fitted on ``source``) and return it loaded.
+
+    The training job calls this after saving, so later jobs in the application
+    score with the model it saved instead of fitting their own.
+    """
+    model = clf.load_model(path)
+    _STORE[_key(spark, source, settings)] = (path, model)
+    return model
+
+
 def held_out(
     spark: SparkSession, corpus: DataFrame, source: DataFrame, settings: clf.ClassifierSettings = clf.ClassifierSettings()
 ) -> HeldOut:

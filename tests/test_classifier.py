@@ -101,3 +101,16 @@ def test_model_parameters_table(spark, model):
     row = params.where((F.col("label") == "neu") & (F.col("term") == "flight")).first()
     assert math.exp(row.log_prior) == pytest.approx(1 / 3)
     assert math.exp(row.log_weight) == pytest.approx(1 / 2)
+
+
+def test_training_job_model_is_reused_by_later_jobs(spark, sf0001):
+    from chirpflow.jobs import model_jobs
+    from chirpflow.plans import model_store
+
+    model_store.forget()
+    summary = model_jobs.train_and_evaluate_classifier(spark, sf0001).first()
+    reused = model_jobs.saved_model(spark, sf0001)
+    assert len(clf.model_vocabulary(reused)) == summary.vocabulary_size
+    assert model_jobs.saved_model(spark, sf0001) is reused
+    accuracy = model_jobs.held_out_accuracy(spark, sf0001).first().accuracy
+    assert accuracy == pytest.approx(summary.accuracy)
