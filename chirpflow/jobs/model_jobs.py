@@ -173,9 +173,14 @@ def logistic_regression_classifier(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of linear SVMs (10 iterations, reg 0.1), one versus rest."""
+    """Held-out predictions of linear SVMs (10 iterations, reg 0.1), one versus rest.
+
+    The per-class SVMs are fitted concurrently (one driver thread per class),
+    so their small per-iteration jobs share the cluster instead of queueing.
+    """
+    classes = len(clf.model_labels(held_out(spark, data_dir).model))
     svm = LinearSVC(maxIter=10, regParam=0.1)
-    ovr = OneVsRest(classifier=svm, featuresCol="features", labelCol="label")
+    ovr = OneVsRest(classifier=svm, featuresCol="features", labelCol="label", parallelism=max(classes, 1))
     return _alternative_classifier(spark, data_dir, ovr)
 
 
