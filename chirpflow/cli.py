@@ -7,6 +7,7 @@
     python -m chirpflow.cli word-counts   --input LANDING --output OUT [--once]
     python -m chirpflow.cli record-counts --input LANDING --output OUT [--once]
     python -m chirpflow.cli dedupe        --input LANDING --output OUT [--once]
+    python -m chirpflow.cli ranked-words  --input LANDING --output OUT [--hashtags] [--top 10] [--once]
     python -m chirpflow.cli report NAME --data-dir DATA [--rows 20]
 
 Streaming commands read a landing folder, keep their checkpoint in
@@ -96,6 +97,17 @@ def cmd_dedupe(args) -> None:
     _wait(dedupe.start_dedupe(stream(spark, args.input, "statuses"), args.output, checkpoint, trigger))
 
 
+def cmd_ranked_words(args) -> None:
+    from chirpflow.streaming import counts
+
+    spark, trigger, checkpoint, stream = _streaming(args, "ranked-words")
+    query = counts.start_ranked_words(
+        stream(spark, args.input, "feed_lines"), "arrived_at", "line", args.output, checkpoint, trigger,
+        top=args.top, hashtags_only=args.hashtags,
+    )
+    _wait(query)
+
+
 def cmd_report(args) -> None:
     from chirpflow.jobs import corpus_jobs, line_jobs, model_jobs, status_jobs, window_jobs
 
@@ -128,6 +140,7 @@ def main(argv: list[str] | None = None) -> None:
         ("word-counts", cmd_word_counts, False),
         ("record-counts", cmd_record_counts, False),
         ("dedupe", cmd_dedupe, False),
+        ("ranked-words", cmd_ranked_words, False),
     ):
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="landing folder of the stream")
@@ -138,6 +151,9 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--cap", type=int, default=None, help="stop after relaying this many posts")
         elif needs_model:
             p.add_argument("--model", required=True, help="saved classifier folder")
+        if name == "ranked-words":
+            p.add_argument("--hashtags", action="store_true", help="rank only words starting with #")
+            p.add_argument("--top", type=int, default=None, help="keep this many ranks per window")
         if name in ("relay", "score-lines"):
             p.add_argument("--single-file", action="store_true", help="write each batch's predictions as one file")
         p.set_defaults(func=func)

@@ -37,3 +37,11 @@ def test_score_lines_single_file_per_batch(spark, sf0001, scratch):
     parts = [f for f in os.listdir(f"{out}/predictions/batch_id=0") if f.startswith("part-")]
     assert len(parts) == 1
     assert spark.read.parquet(f"{out}/scored").count() == spark.read.parquet(f"{sf0001}/feed_lines.parquet").count()
+
+
+def test_trending_hashtags_stream_ranks_closed_windows(spark, sf0001, scratch):
+    out = f"{scratch}/trending"
+    cli.main(["ranked-words", "--input", sf0001, "--output", out, "--hashtags", "--top", "10", "--once"])
+    ranked = spark.read.parquet(f"{out}/ranked")
+    assert ranked.count() > 0
+    assert ranked.where("rank > 10 OR NOT startswith(word, '#')").count() == 0
