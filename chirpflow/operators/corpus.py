@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.text import strip_line_breaks
 from chirpflow.operators.ranking import rank_rows
-from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA
+from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA, MissingColumnsError
 
 # Raw export column -> prepared corpus column.
 KEPT_COLUMNS = (("tweet_id", "ItemID"), ("airline_sentiment", "Sentiment"), ("text", "SentimentText"))
@@ -25,10 +25,6 @@ EXPECTED_COLUMNS = tuple(f.name for f in LABELLED_POSTS_SCHEMA.fields)
 KNOWN_LABELS = ("negative", "neutral", "positive")
 
 
-class MissingColumnsError(ValueError):
-    """The raw export lacks columns the preparation expects."""
-
-
 def check_columns(df: DataFrame, expected: Sequence[str] = EXPECTED_COLUMNS) -> None:
     """Fail before any work if an expected column is missing.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA
+from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA, MissingColumnsError
 
 PREPARED_CORPUS_SCHEMA = T.StructType(
     [
@@ -35,8 +35,17 @@ CSV_DIALECT = {
 
 
 def read_raw_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan the raw 15-column export from CSV with its declared schema."""
-    return spark.read.options(**CSV_DIALECT).schema(LABELLED_POSTS_SCHEMA).csv(path)
+    """Scan the raw 15-column export from CSV with its declared schema.
+
+    The header is checked first (only the first line is read), so an export
+    that lacks a column fails before any work; the data is then parsed with the
+    declared types.
+    """
+    header = spark.read.options(**CSV_DIALECT).csv(path)
+    missing = [f.name for f in LABELLED_POSTS_SCHEMA.fields if f.name not in header.columns]
+    if missing:
+        raise MissingColumnsError(f"{path} lacks columns: {', '.join(missing)}")
+    return spark.read.options(**CSV_DIALECT).option("enforceSchema", "false").schema(LABELLED_POSTS_SCHEMA).csv(path)
 
 
 def write_prepared_corpus(corpus: DataFrame, path: str) -> None:

@@ -88,9 +88,30 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumnsError(ValueError):
+    """An input lacks columns a job expects."""
+
+
+def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
+    """Check that ``df`` has every column of ``schema``, then cast to its types.
+
+    Reading with a declared schema alone would fill a missing column with
+    nulls; the check makes a missing column an error before any work runs.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise MissingColumnsError(f"{what} lacks columns: {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Batch read of one input table, checked against and cast to its declared schema.
+
+    The columns come from the Parquet footers (no data is read to find them),
+    and only the columns a job selects are read afterwards.
+    """
+    path = table_path(data_dir, name)
+    return conform(spark.read.parquet(path), SCHEMAS[name], path)
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -115,3 +115,27 @@ def test_inferred_schema_of_prepared_corpus(spark, scratch):
     assert [(f.name, f.dataType.simpleString()) for f in fields] == [
         ("ItemID", "bigint"), ("Sentiment", "string"), ("SentimentText", "string")
     ]
+
+
+def test_export_without_a_column_fails_before_writing(spark, scratch):
+    from chirpflow.jobs.corpus_jobs import prepare_labelled_corpus
+
+    data = f"{scratch}/data"
+    raw = spark.createDataFrame([_raw_row(1, "neutral", "x")], LABELLED_POSTS_SCHEMA).drop("user_timezone")
+    raw.write.parquet(f"{data}/labelled_posts.parquet")
+    out = f"{scratch}/prepared"
+    with pytest.raises(MissingColumnsError):
+        prepare_labelled_corpus(spark, data, out)
+    import os
+
+    assert not os.path.exists(out)
+
+
+def test_raw_csv_export_checks_its_header(spark, scratch):
+    raw = spark.createDataFrame([_raw_row(1, "neutral", 'a "b", c')], LABELLED_POSTS_SCHEMA)
+    raw.write.options(**corpus_csv.CSV_DIALECT).csv(f"{scratch}/full")
+    back = corpus_csv.read_raw_export_csv(spark, f"{scratch}/full").first()
+    assert back.text == 'a "b", c' and back.tweet_id == 1
+    raw.drop("airline").write.options(**corpus_csv.CSV_DIALECT).csv(f"{scratch}/cut")
+    with pytest.raises(MissingColumnsError):
+        corpus_csv.read_raw_export_csv(spark, f"{scratch}/cut")
