@@ -109,9 +109,16 @@ QUALIFY rank <= 20
 """
 
 
-def profile_prepared_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per label and the twenty most repeated texts, as ``section, rank, value, count``."""
-    return corpus_ops.profile_corpus(prepared_corpus(spark, data_dir), 20)
+def profile_prepared_corpus(spark: SparkSession, data_dir: str, show: bool = True) -> DataFrame:
+    """Rows per label and the twenty most repeated texts, as ``section, rank, value, count``.
+
+    With ``show`` it first prints five corpus rows and the corpus schema.
+    """
+    corpus = prepared_corpus(spark, data_dir)
+    if show:
+        corpus.show(5, truncate=False)
+        corpus.printSchema()
+    return corpus_ops.profile_corpus(corpus, 20)
 
 
 CORPUS_PROFILE_SQL = f"""

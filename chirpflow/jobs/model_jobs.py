@@ -24,13 +24,17 @@ from chirpflow.session import work_folder
 from chirpflow.sources.tables import LABELLED_POSTS, read_table
 
 
-def train_and_evaluate_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_and_evaluate_classifier(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, show: bool = True
+) -> DataFrame:
     """Fit on the training part, save the model, report held-out accuracy (one row).
 
-    The saved model becomes the one later jobs of this application score with.
+    With ``show`` it also prints the corpus profile, the part sizes and the most
+    confident test predictions. The saved model becomes the one later jobs of
+    this application score with.
     """
     path = model_path or work_folder(spark, "sentiment-model")
-    summary = train_and_evaluate(spark, prepared_corpus(spark, data_dir), path)
+    summary = train_and_evaluate(spark, prepared_corpus(spark, data_dir), path, show=show)
     model_store.register(spark, read_table(spark, data_dir, LABELLED_POSTS), path)
     return summary
 

@@ -121,7 +121,8 @@ def train_and_evaluate(
     )
     if show:
         row = out.first()
-        print(f"Training rows: {row['train_rows']}  Test rows: {row['test_rows']}")
+        print(f"Training Dataset Count: {row['train_rows']}")
+        print(f"Test Dataset Count: {row['test_rows']}")
         print(f"Accuracy: {row['accuracy']}")
     return out
 
