@@ -8,6 +8,7 @@
     python -m chirpflow.cli record-counts --input LANDING --output OUT [--once]
     python -m chirpflow.cli dedupe        --input LANDING --output OUT [--once]
     python -m chirpflow.cli ranked-words  --input LANDING --output OUT [--hashtags] [--top 10] [--once]
+    python -m chirpflow.cli preview       --input LANDING --output OUT [--once]
     python -m chirpflow.cli report NAME --data-dir DATA [--rows 20]
 
 Streaming commands read a landing folder, keep their checkpoint in
@@ -108,6 +109,13 @@ def cmd_ranked_words(args) -> None:
     _wait(query)
 
 
+def cmd_preview(args) -> None:
+    from chirpflow.streaming import counts
+
+    spark, trigger, checkpoint, stream = _streaming(args, "preview")
+    _wait(counts.start_preview(stream(spark, args.input, "feed_lines"), "arrived_at", args.output, checkpoint, trigger))
+
+
 def cmd_report(args) -> None:
     from chirpflow.jobs import corpus_jobs, line_jobs, model_jobs, status_jobs, window_jobs
 
@@ -141,6 +149,7 @@ def main(argv: list[str] | None = None) -> None:
         ("record-counts", cmd_record_counts, False),
         ("dedupe", cmd_dedupe, False),
         ("ranked-words", cmd_ranked_words, False),
+        ("preview", cmd_preview, False),
     ):
         p = sub.add_parser(name)
         p.add_argument("--input", required=True, help="landing folder of the stream")

@@ -45,3 +45,11 @@ def test_trending_hashtags_stream_ranks_closed_windows(spark, sf0001, scratch):
     ranked = spark.read.parquet(f"{out}/ranked")
     assert ranked.count() > 0
     assert ranked.where("rank > 10 OR NOT startswith(word, '#')").count() == 0
+
+
+def test_preview_prints_ten_windowed_lines(spark, sf0001, scratch, capsys):
+    out = f"{scratch}/preview"
+    cli.main(["preview", "--input", sf0001, "--output", out, "--once"])
+    printed = capsys.readouterr().out
+    assert "window_start" in printed and "line_id" in printed
+    assert spark.read.parquet(f"{out}/preview").count() == 10
