@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.jobs.corpus_jobs import PREPARED_TEXT_SQL, SPLIT_BUCKET_SQL, UNICODE_LOWER_SQL, prepared_corpus
+from chirpflow.operators.windows import BROADCAST_MAX_ROWS
 from chirpflow.plans import classifier as clf
 from chirpflow.plans import evaluation
 from chirpflow.plans import model_store
@@ -70,15 +71,19 @@ def sentiment_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def bag_of_words_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``SentimentText, term_index, term, count`` per distinct text and vocabulary term.
 
-    The vocabulary (at most ``vocab_size`` terms) is broadcast to the tasks that
-    hold the texts; the texts themselves are never shuffled for the lookup.
+    The vocabulary has at most ``vocab_size`` terms; within the broadcast limit
+    it is broadcast to the tasks that hold the texts, so the texts are never
+    shuffled for the lookup, and beyond it the two sides are joined by key.
     """
     corpus = prepared_corpus(spark, data_dir)
     train, _ = labelled_parts(corpus)
-    vocab = clf.vocabulary(clf.tokenize(train)).select("term_index", "term")
+    settings = clf.ClassifierSettings()
+    vocab = clf.vocabulary(clf.tokenize(train), settings).select("term_index", "term")
+    if settings.vocab_size <= BROADCAST_MAX_ROWS:
+        vocab = F.broadcast(vocab)
     texts = corpus.select(F.coalesce(F.col("SentimentText"), F.lit("")).alias("SentimentText")).distinct()
     toks = clf.tokenize(texts).select("SentimentText", F.explode("filtered").alias("term"))
-    known = toks.join(F.broadcast(vocab), "term")
+    known = toks.join(vocab, "term")
     counts = known.groupBy("SentimentText", "term_index", "term").agg(F.count(F.lit(1)).alias("count"))
     return counts.select("SentimentText", "term_index", "term", "count")
 

@@ -146,9 +146,8 @@ def approx_distinct_authors_per_window(spark: SparkSession, data_dir: str) -> Da
 
 def vocabulary_coverage_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival window: classifier tokens, tokens the vocabulary knows, coverage."""
-    model = saved_model(spark, data_dir)
-    vocab = spark.createDataFrame([(t,) for t in clf.model_vocabulary(model)], "term string")
-    return win.vocabulary_coverage(_lines(spark, data_dir), "arrived_at", "line", vocab)
+    terms = clf.model_vocabulary(saved_model(spark, data_dir))
+    return win.vocabulary_coverage(_lines(spark, data_dir), "arrived_at", "line", terms)
 
 
 def _scored_lines(spark: SparkSession, data_dir: str) -> DataFrame:

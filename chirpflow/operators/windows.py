@@ -11,6 +11,8 @@ a very common word does not put all its rows on one reducer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,15 +96,22 @@ def distinct_authors_estimate(statuses: DataFrame, ts_col: str = "received_at",
     return flatten_window(counts)
 
 
-def vocabulary_coverage(lines: DataFrame, ts_col: str, text_col: str, vocabulary: DataFrame) -> DataFrame:
+# Largest lookup table shipped whole to every task; larger ones are joined by key.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def vocabulary_coverage(lines: DataFrame, ts_col: str, text_col: str, terms: Sequence[str]) -> DataFrame:
     """``window_start, window_end, tokens, known, coverage`` per window with lines.
 
-    ``vocabulary`` has one ``term`` column and at most the classifier's
-    vocabulary size rows, so it is broadcast to every task; the token stream is
-    never shuffled for the lookup.
+    ``terms`` is the classifier's vocabulary (at most its ``vocab_size``
+    terms). Up to ``BROADCAST_MAX_ROWS`` terms it is broadcast, so the token
+    stream is never shuffled for the lookup; a larger list is joined by key.
     """
+    vocabulary = lines.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+    if len(terms) <= BROADCAST_MAX_ROWS:
+        vocabulary = F.broadcast(vocabulary)
     toks = lines.select(F.col(ts_col).alias("ts"), F.explode_outer(classifier_tokens(text_col)).alias("token"))
-    known = toks.join(F.broadcast(vocabulary.select(F.col("term"))), toks["token"] == F.col("term"), "left")
+    known = toks.join(vocabulary, toks["token"] == vocabulary["term"], "left")
     counts = known.groupBy(sliding_window("ts").alias("window")).agg(
         F.count("token").alias("tokens"), F.count("term").alias("known")
     )
