@@ -11,6 +11,7 @@ the final count of a window is its row from the latest batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -87,14 +88,13 @@ def rank_open_windows(
     every window exactly once.
     """
     ranked_root = f"{out_dir}/ranked"
-    try:
-        done = spark.read.parquet(ranked_root).select("window_start").distinct()
-    except Exception:
-        done = None
     counts = win.word_counts(lines, ts_col, text_col, hashtags_only)
-    if done is not None:
-        counts = counts.join(done, "window_start", "left_anti")
-    return win.rank_words(counts, top)
+    try:
+        done = spark.read.schema("window_start timestamp").parquet(ranked_root).distinct()
+    except AnalysisException:
+        # The stream never completed a batch, so no window has been ranked yet.
+        return win.rank_words(counts, top)
+    return win.rank_words(counts.join(done, "window_start", "left_anti"), top)
 
 
 def start_record_counts(
