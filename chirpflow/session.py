@@ -23,7 +23,7 @@ def build_session(app_name: str = "chirpflow", master: str | None = None, shuffl
     UTC session time; adaptive execution, which coalesces small shuffle
     partitions and splits skewed join partitions at run time; RocksDB for
     streaming state, so windows with many distinct words keep their state off
-    the JVM heap; no web UI. On a large cluster also size
+    the JVM heap; cleanup of unreferenced checkpointed data; no web UI. On a large cluster also size
     ``spark.sql.shuffle.partitions`` to about input size / 200 MB and let
     adaptive execution coalesce it down.
     """
@@ -39,6 +39,9 @@ def build_session(app_name: str = "chirpflow", master: str | None = None, shuffl
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
+        # Remove checkpointed intermediate data once it is no longer referenced,
+        # so long-running streams that rank every micro-batch do not accumulate it.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )
     if shuffle_partitions:
