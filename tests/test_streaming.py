@@ -192,3 +192,18 @@ def test_dedupe_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
     result = emitted.unionByName(dedupe.flush_open(statuses, emitted).select(*dedupe.STATUS_COLUMNS))
     first = status_ops.first_deliveries(statuses).select(*dedupe.STATUS_COLUMNS)
     assert _same(result, first)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "relay_tracked_statuses", "capped_status_relay", "window_record_counts_stream",
+        "tracked_word_counts_stream", "dedupe_status_stream", "stream_batch_preview",
+    ],
+)
+def test_bounded_stream_jobs_leave_no_query_running(spark, sf0001, job):
+    from chirpflow.streaming import jobs as stream_jobs
+
+    result = getattr(stream_jobs, job)(spark, sf0001)
+    assert result.count() > 0
+    assert spark.streams.active == []
