@@ -43,9 +43,11 @@ def latest_versions(updates: DataFrame, keys: list[str], values: list[str]) -> D
     """Final value per key from update-mode output: the row of the latest batch.
 
     One aggregation keyed by ``keys``; each key has at most one row per batch.
+    One ``max_by`` per value column keeps the aggregation buffer fixed-width for
+    numeric values, so Spark uses hash aggregation rather than sorting.
     """
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("v")
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    latest = [F.max_by(F.col(v), F.col("batch_id")).alias(v) for v in values]
+    return updates.groupBy(*keys).agg(*latest)
 
 
 def start(

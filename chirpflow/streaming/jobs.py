@@ -16,6 +16,7 @@ from chirpflow.jobs.corpus_jobs import UNICODE_LOWER_SQL
 from chirpflow.jobs.model_jobs import saved_model, scored_texts_sql
 from chirpflow.jobs.status_jobs import FIRST_DELIVERIES_CTE, STATUS_LINE_RULE_SQL
 from chirpflow.jobs.window_jobs import TWO_WINDOWS_SQL, WINDOW_COLUMNS_SQL, WINDOW_KEYS_SQL
+from chirpflow.operators.windows import format_count_message
 from chirpflow.session import work_folder
 from chirpflow.sources.status_json import with_decoded
 from chirpflow.sources.tables import FEED_LINES, STATUS_JSON, STATUSES, read_table, read_table_stream
@@ -103,7 +104,8 @@ def window_record_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     out, ckpt = _folders(spark, "window-record-counts")
     query = counts.start_record_counts(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER)
     run_replay(query)
-    return counts.read_final(spark, out, ["window_start", "window_end"], ["records", "message"])
+    final = counts.read_final(spark, out, ["window_start", "window_end"], ["records"])
+    return final.withColumn("message", format_count_message(F.col("records")))
 
 
 def tracked_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
