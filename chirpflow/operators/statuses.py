@@ -86,15 +86,23 @@ def top_authors(first: DataFrame, n: int = 20) -> DataFrame:
 
     ``posts`` counts distinct statuses. The screen name is the one on the
     author's latest status (by ``created_at``, ties by larger ``status_id``).
-    One author may write a large share of all statuses; ``count`` and ``max_by``
-    are combined on the map side, so that author's rows never gather on one task.
+    Posts per author are a hash aggregation combined on the map side, so an
+    author with a large share of all statuses never gathers on one task; the
+    screen names are then looked up for the ``n`` winners only (a broadcast of
+    ``n`` ids), instead of aggregating a string over every status.
     """
-    per_author = first.groupBy(F.col("user.id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.max_by(F.col("user.screen_name"), F.struct(F.col("created_at"), F.col("status_id"))).alias("screen_name"),
-    )
+    user_id = F.col("user.id")
+    per_author = first.groupBy(user_id.alias("user_id")).agg(F.count(F.lit(1)).alias("posts"))
     order = [F.col("posts").desc(), F.col("user_id").asc()]
     top = per_author.orderBy(*order).limit(n)
-    return top.select(
+    winners = F.broadcast(top.select(F.col("user_id").alias("winner_id")))
+    theirs = first.join(winners, user_id.eqNullSafe(F.col("winner_id")))
+    names = theirs.groupBy("winner_id").agg(
+        F.max_by(F.col("user.screen_name"), F.struct(F.col("created_at"), F.col("status_id"))).alias("screen_name")
+    )
+    ranked = top.join(names, F.col("user_id").eqNullSafe(F.col("winner_id")), "left").select(
+        "user_id", "screen_name", "posts"
+    )
+    return ranked.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "screen_name", "posts"
     )
