@@ -3,12 +3,13 @@
 Jobs that write intermediate or output data (saved models, prepared corpora,
 stream sinks and checkpoints) put it under the cluster's shared checkpoint
 folder, ``spark.checkpoint.dir``, so every executor and a restarted driver see
-the same files. Only when a session has none -- a local run or a test -- is a
-private folder created and set.
+the same files. Only a local session without that setting gets a private
+folder; a cluster session without it is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -50,18 +51,23 @@ def build_session(app_name: str = "chirpflow", master: str | None = None, shuffl
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set a private one only if unset."""
-    context_dir = spark.sparkContext.getCheckpointDir()
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context_dir
-    if configured:
-        if not context_dir:
-            # DataFrame.checkpoint() writes to the context's folder.
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    private = tempfile.mkdtemp(prefix="chirpflow-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, private)
-    spark.sparkContext.setCheckpointDir(private)
-    return private
+    """The session's shared checkpoint folder.
+
+    A local session without one gets a private temporary folder. On a cluster
+    such a folder would be invisible to other machines, so there the setting is
+    required.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not context.getCheckpointDir():
+        # DataFrame.checkpoint() writes to the context's folder.
+        if configured:
+            context.setCheckpointDir(configured)
+        elif re.fullmatch(r"local(\[.*\])?", context.master):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="chirpflow-"))
+        else:
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that every machine of the cluster can reach")
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
