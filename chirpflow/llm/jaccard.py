@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.llm.components import connected_components
@@ -82,7 +82,7 @@ def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percen
 
 
 def shingle_signatures(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, class, prefix`` of each document."""
+    """``doc_id, text_hash, n_shingles, class, prefix`` of each document."""
     shared = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,10 +94,13 @@ def shingle_signatures(documents: DataFrame, percent: int = PERCENT) -> DataFram
                 prefixes.append(_prefix(shingles, *shared.value, percent).view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), lists], ["doc_id", "n_shingles", "class", "prefix"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), lists],
+                ["doc_id", "text_hash", "n_shingles", "class", "prefix"],
+            )
 
-    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return columns.mapInArrow(sign, "doc_id long, n_shingles long, class binary, prefix array<long>")
+    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return columns.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class binary, prefix array<long>")
 
 
 def _tile_links(percent: int):
@@ -144,12 +147,8 @@ def _tile_links(percent: int):
     return compare
 
 
-def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each document.
-
-    ``component_id`` is the smallest id that can be reached over links, the
-    document's own included.
-    """
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, root, component_id``; the last two are null without words."""
     spark = documents.sparkSession
     shared_dir(spark)
     signed = shingle_signatures(documents, percent).checkpoint()
@@ -161,8 +160,6 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .checkpoint()
     )
     # Neighbours in size among the sets that share a shingle: if two sets are within reach, so are all between them.
-    from pyspark.sql import Window
-
     by_size = Window.partitionBy("shingle").orderBy("size", "node")
     shared = classes.select("node", "size", F.explode("prefix").alias("shingle"))
     near = shared.select("node", "size", F.lag("node").over(by_size).alias("before"), F.lag("size").over(by_size).alias("smaller"))
@@ -178,10 +175,32 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     roots = connected_components(links)
     placed = classes.select("node", "class", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_class = placed.join(smallest, "root").select("class", "component_id")
-    return signed.select("doc_id", "n_shingles", "class").join(of_class, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    of_class = placed.join(smallest, "root").select("class", "root", "component_id")
+    return signed.drop("prefix").join(of_class, "class", "left").drop("class")
+
+
+def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of each document.
+
+    ``component_id`` is the smallest id that can be reached over links, the
+    document's own included.
+    """
+    return _grouped(documents, percent).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``documents`` with one row of each group of linked ones: that with the smallest id.
+
+    Documents without words are in no group; of equal ones among them one stays.
+    """
+    grouped = _grouped(documents, percent)
+    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_hash"))
+    # Null ids come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept")
+    kept = grouped.groupBy("root", alone.alias("alone")).agg(first).select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_hash"))
+    found = documents.join(kept, same).dropDuplicates(["_kept_id", "_kept_hash"])
+    return found.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
