@@ -7,10 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, jaccard, language, mixing, quality
+from chirpflow.llm import bpe, chat, jaccard, language, mixing, quality, urls
 from chirpflow.llm.tables import in_fold, read_corpus_table
 
 
+# Sites and languages that are settled by hand.
+URL_RULES = (
+    urls.UrlRule(urls.BLOCK, "net", "/"),
+    urls.UrlRule(urls.ALLOW, "example.net", "/en/"),
+    urls.UrlRule(urls.BLOCK, "example.com", "/de/"),
+    urls.UrlRule(urls.ALLOW, "org", "/fr/"),
+)
+
+
 def vocabulary_file() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -58,3 +67,23 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(documents, vocabulary).select("doc_id", "ids"), vocabulary)
     joined = decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids"), "decoded")
     return joined.select("doc_id", "n_tokens", _digest("ids").alias("ids_sha256"), _digest("decoded").alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict`` of every page's URL."""
+    return urls.judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Lengths and digests of each formatted conversation, read back from the output.
+
+    ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.
+    """
+    rendered = chat.render(chat.fold_events(chat.events_of_turns(conversations)))
+    rendered = rendered.select("conversation", chat.formatted(F.col("pieces")).alias("text"), chat.loss_text(F.col("pieces")).alias("loss"))
+    read = rendered.withColumn("turns", chat.read_back(F.col("text")))
+    read = read.withColumn("said", F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), ""))
+    return read.select(
+        F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), _digest("said").alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), _digest("loss").alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"),
+    )
