@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, chat, jaccard, language, mixing, quality, urls
+from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, toxicity, urls
 from chirpflow.llm.tables import in_fold, read_corpus_table
 
 
@@ -87,3 +87,16 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), _digest("said").alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), _digest("loss").alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``: how likely each document is toxic; labels of a fifth of the ids are held out."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = toxicity.fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~in_fold("doc_id", 5, 0)))
+    scored = toxicity.score_toxicity(documents, lexicon)
+    return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
