@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, toxicity, urls
+from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, retrieval, toxicity, urls
 from chirpflow.llm.tables import in_fold, read_corpus_table
 
 
@@ -100,3 +100,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ten nearest vectors of every hundredth one."""
     return neighbours.nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``query_id, rank, doc_id, score``: the ten documents that BM25 finds for every twentieth document."""
+    return retrieval.search(read_corpus_table(spark, data_dir, "documents"), F.col("doc_id") % 20 == 0)
