@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.llm.components import connected_components
@@ -37,8 +37,11 @@ from chirpflow.session import shared_dir
 PERCENT = 80
 # Shingles that the common-shingle list can hold: its size as a broadcast is bounded.
 COMMON_SHINGLES = 1 << 19
-# A shingle in this many documents of one batch counts as common.
-_COMMON_IN_BATCH = 8
+# A shingle in this many different documents of one batch counts as common. Two are enough to
+# notice one that a few dozen documents of the corpus share.
+_COMMON_IN_BATCH = 2
+# Hashed ids that tell which texts are worth comparing.
+ID_BUCKETS = 1 << 20
 # Shingles in one tile, give or take a document.
 TILE_SHINGLES = 2_000_000
 
@@ -57,8 +60,9 @@ def _common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_sets(batch["text"]))
-            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+            # Copies count once.
+            sets = {_fingerprint(s): s for s in _sets(batch["text"])}
+            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
             common = counts >= _COMMON_IN_BATCH
             yield pa.RecordBatch.from_arrays([pa.array(found[common].view(np.int64)), pa.array(counts[common])], ["shingle", "n"])
 
@@ -81,8 +85,13 @@ def _prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percen
     return shingles[np.argsort(frequency, kind="stable")[:length]]
 
 
+def _document_key() -> Column:
+    """128 bits that tell rows apart by id and text."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit("")))))
+
+
 def shingle_signatures(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, class, prefix`` of each document."""
+    """``doc_id, key, n_shingles, class, prefix`` of each document; ``key`` is that of ``_document_key``."""
     shared = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +104,12 @@ def shingle_signatures(documents: DataFrame, percent: int = PERCENT) -> DataFram
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), lists],
-                ["doc_id", "text_hash", "n_shingles", "class", "prefix"],
+                [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), lists],
+                ["doc_id", "key", "n_shingles", "class", "prefix"],
             )
 
-    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return columns.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, class binary, prefix array<long>")
+    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
+    return columns.mapInArrow(sign, "doc_id long, key binary, n_shingles long, class binary, prefix array<long>")
 
 
 def _tile_links(percent: int):
@@ -148,7 +157,7 @@ def _tile_links(percent: int):
 
 
 def _grouped(documents: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, root, component_id``; the last two are null without words."""
+    """``doc_id, key, n_shingles, root, component_id``; the last two are null without words."""
     spark = documents.sparkSession
     shared_dir(spark)
     signed = shingle_signatures(documents, percent).checkpoint()
@@ -169,6 +178,10 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     members = groups.join(classes.select("node", "class", "size", "first_id"), "node")
     tiles = _tiles(members, percent).select("first_id", "node", "class", "tile", "block")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Most texts are in no group. A broadcast of hashed ids, whose number is bounded, keeps them out of the shuffle.
+    bucket = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(ID_BUCKETS))
+    wanted = tiles.select(F.col("first_id").alias("doc_id")).select(bucket.alias("bucket")).distinct()
+    texts = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi")
     pairs = texts.join(tiles, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text", "node", "class", "tile", "block")
     links = pairs.groupBy("tile").applyInPandas(_tile_links(percent), "a long, b long")
 
@@ -194,12 +207,12 @@ def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFr
     Documents without words are in no group; of equal ones among them one stays.
     """
     grouped = _grouped(documents, percent)
-    alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_hash"))
+    alone = F.when(F.col("root").isNull(), F.col("key"))
     # Null ids come last.
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept")
-    kept = grouped.groupBy("root", alone.alias("alone")).agg(first).select(F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept_id")) & (F.xxhash64("text") == F.col("_kept_hash"))
-    found = documents.join(kept, same).dropDuplicates(["_kept_id", "_kept_hash"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("kept")
+    kept = grouped.groupBy("root", alone.alias("alone")).agg(first).select(F.col("kept.key").alias("_kept"))
+    # Both steps deal rows by the same key, so texts are shuffled once.
+    found = documents.withColumn("_kept", _document_key()).join(kept, "_kept").dropDuplicates(["_kept"])
     return found.select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
