@@ -43,7 +43,7 @@ _COMMON_IN_BATCH = 2
 # Hashed ids that tell which texts are worth comparing.
 ID_BUCKETS = 1 << 20
 # Shingles in one tile, give or take a document.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 8_000_000
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
