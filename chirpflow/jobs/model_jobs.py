@@ -164,7 +164,8 @@ def _alternative_classifier(spark: SparkSession, data_dir: str, estimator) -> Da
     held = held_out(spark, data_dir)
     featurizer = PipelineModel(stages=held.model.stages[:-1])
     train = featurizer.transform(held.train.withColumn("SentimentText", F.coalesce("SentimentText", F.lit(""))))
-    fitted = estimator.fit(train.select("features", "label"))
+    # A computed label drops the index's metadata, which counts unknown labels as one more class.
+    fitted = estimator.fit(train.select("features", (F.col("label") + F.lit(0.0)).alias("label")))
     model = PipelineModel(stages=[*featurizer.stages, fitted])
     test = held.test.withColumn("SentimentText", F.coalesce("SentimentText", F.lit("")))
     scored = model.transform(test)

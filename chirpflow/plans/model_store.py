@@ -3,7 +3,7 @@
 Scoring and evaluation jobs need the classifier that training fits on the
 labelled export. Fitting costs full aggregations over the corpus; scoring is one
 pass over the scored table. Within one Spark application the store fits a model
-once per training input -- the exact list of input files -- and settings, saves
+once per training input -- the exact list and state of input files -- and settings, saves
 it under the shared folder, loads it back, and hands that loaded model to every
 later job, exactly as separate scoring jobs would load the saved model.
 
@@ -24,7 +24,13 @@ _STORE: dict[tuple, tuple[str, PipelineModel]] = {}
 
 
 def _key(spark: SparkSession, source: DataFrame, settings: clf.ClassifierSettings) -> tuple:
-    return (spark.sparkContext.applicationId, tuple(sorted(source.inputFiles())), settings)
+    """The application, every input file with its size and time of change, and the settings."""
+    hadoop, files = spark.sparkContext._jvm.org.apache.hadoop.fs, []
+    for name in sorted(source.inputFiles()):
+        path = hadoop.Path(spark.sparkContext._jvm.java.net.URI(name))
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        files.append((name, status.getLen(), status.getModificationTime()))
+    return (spark.sparkContext.applicationId, tuple(files), settings)
 
 
 def stored_model(

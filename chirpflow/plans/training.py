@@ -120,10 +120,7 @@ def train_and_evaluate(
         "accuracy",
     )
     if show:
-        row = out.first()
-        print(f"Training Dataset Count: {row['train_rows']}")
-        print(f"Test Dataset Count: {row['test_rows']}")
-        print(f"Accuracy: {row['accuracy']}")
+        out.show(truncate=False)
     return out
 
 

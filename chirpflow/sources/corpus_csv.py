@@ -33,6 +33,10 @@ CSV_DIALECT = {
     "encoding": "UTF-8",
 }
 
+# Spark reads a quoted empty text as null when it equals the null value, so that is set to a
+# character that never occurs; unquoted empty fields are null all the same.
+NEVER_WRITTEN = "\ue000"
+
 
 def read_raw_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan the raw 15-column export from CSV with its declared schema.
@@ -55,7 +59,7 @@ def write_prepared_corpus(corpus: DataFrame, path: str) -> None:
 
 def read_prepared_corpus(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """Read a prepared corpus back, with its declared schema or types inferred from values."""
-    reader = spark.read.options(**CSV_DIALECT)
+    reader = spark.read.options(**CSV_DIALECT).option("nullValue", NEVER_WRITTEN)
     if infer_schema:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(PREPARED_CORPUS_SCHEMA).csv(path)

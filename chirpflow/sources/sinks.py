@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from chirpflow.sources.corpus_csv import NEVER_WRITTEN
+
 PREDICTIONS_SCHEMA = T.StructType(
     [T.StructField("SentimentText", T.StringType()), T.StructField("prediction", T.DoubleType())]
 )
@@ -40,6 +42,7 @@ def read_predictions_csv(spark: SparkSession, path: str, header: bool = True) ->
     return (
         spark.read.option("header", str(header).lower())
         .option("multiLine", "true")
+        .option("nullValue", NEVER_WRITTEN)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .schema(PREDICTIONS_SCHEMA)

@@ -119,12 +119,12 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files_p
 
     The data folder is treated as a landing folder: every file named like the
     table (``<name>.parquet`` or parts ``<name>*.parquet`` dropped later) becomes
-    input, in arrival order of the files.
+    input, in arrival order of the files. A table may also be a folder of part files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

@@ -24,6 +24,10 @@ from chirpflow.streaming.core import latest_versions, start, write_batch_parquet
 DEFAULT_WATERMARK = "1 minute"
 
 
+def _watermarked(lines: DataFrame, ts_col: str, watermark: str | None) -> DataFrame:
+    return lines.withWatermark(ts_col, watermark) if watermark else lines
+
+
 def start_word_counts(
     lines: DataFrame,
     ts_col: str,
@@ -31,18 +35,21 @@ def start_word_counts(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    watermark: str | None = DEFAULT_WATERMARK,
     hashtags_only: bool = False,
     echo: bool = True,
     name: str = "window-word-counts",
 ) -> StreamingQuery:
-    """Start counting words per sliding window of ``ts_col``."""
-    counts = win.word_counts(lines.withWatermark(ts_col, watermark), ts_col, text_col, hashtags_only)
+    """Start counting words per sliding window of ``ts_col``; without a watermark no late line is dropped."""
+    counts = win.word_counts(_watermarked(lines, ts_col, watermark), ts_col, text_col, hashtags_only)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Kept, so that printing doesn't update the state once more.
+        batch = batch.persist()
         write_batch_parquet(batch, f"{out_dir}/updates", batch_id)
         if echo:
             batch.orderBy("window_start", F.col("count").desc(), "word").show(10, truncate=False)
+        batch.unpersist()
 
     return start(counts, name, checkpoint, handle, trigger, output_mode="update")
 
@@ -68,10 +75,12 @@ def start_ranked_words(
     counts = win.word_counts(lines.withWatermark(ts_col, watermark), ts_col, text_col, hashtags_only)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         ranked = win.rank_words(batch, top)
         write_batch_parquet(ranked, f"{out_dir}/ranked", batch_id)
         if echo:
             ranked.where(F.col("rank") <= 3).orderBy("window_start", "rank").show(10, truncate=False)
+        batch.unpersist()
 
     return start(counts, "ranked-window-words", checkpoint, handle, trigger, output_mode="append")
 
@@ -103,17 +112,19 @@ def start_record_counts(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    watermark: str | None = DEFAULT_WATERMARK,
     echo: bool = True,
 ) -> StreamingQuery:
-    """Start counting records per sliding window, with the message for each."""
-    counts = win.record_counts(lines.withWatermark(ts_col, watermark), ts_col)
+    """Start counting records per sliding window, with the message for each; see ``start_word_counts``."""
+    counts = win.record_counts(_watermarked(lines, ts_col, watermark), ts_col)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch_parquet(batch, f"{out_dir}/updates", batch_id)
         if echo:
-            for row in batch.orderBy("window_start").select("message").take(10):
+            for row in batch.orderBy("window_start").select("message").toLocalIterator():
                 print(row["message"])
+        batch.unpersist()
 
     return start(counts, "window-record-counts", checkpoint, handle, trigger, output_mode="update")
 

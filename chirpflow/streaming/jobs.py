@@ -76,7 +76,7 @@ def window_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final word counts per sliding 20 s window of the line stream."""
     out, ckpt = _folders(spark, "window-word-counts")
     query = counts.start_word_counts(
-        read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER
+        read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER, watermark=None
     )
     run_replay(query)
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
@@ -102,7 +102,7 @@ def ranked_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_record_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final record counts and messages per sliding 20 s window of the line stream."""
     out, ckpt = _folders(spark, "window-record-counts")
-    query = counts.start_record_counts(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER)
+    query = counts.start_record_counts(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER, watermark=None)
     run_replay(query)
     final = counts.read_final(spark, out, ["window_start", "window_end"], ["records"])
     return final.withColumn("message", format_count_message(F.col("records")))
@@ -122,7 +122,7 @@ def tracked_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rejects = start(decoded.where(F.col("kind") != "status"), "status-quarantine", f"{ckpt}/quarantine", quarantine, REPLAY_TRIGGER)
     posts = relay.relayed_posts(decoded)
-    words = counts.start_word_counts(posts, "received_at", "line", out, f"{ckpt}/counts", REPLAY_TRIGGER, name="tracked-word-counts")
+    words = counts.start_word_counts(posts, "received_at", "line", out, f"{ckpt}/counts", REPLAY_TRIGGER, watermark=None, name="tracked-word-counts")
     run_replay(rejects)
     run_replay(words)
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
@@ -141,7 +141,7 @@ def dedupe_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten elements of each micro-batch of the windowed line stream, as printed."""
     out, ckpt = _folders(spark, "line-preview")
-    query = counts.start_preview(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER)
+    query = counts.start_preview(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER, watermark=None)
     run_replay(query)
     return spark.read.parquet(f"{out}/preview").select("batch_id", "window_start", "window_end", "line_id", "line")
 
