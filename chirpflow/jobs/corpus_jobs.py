@@ -39,7 +39,7 @@ def prepare_labelled_corpus(spark: SparkSession, data_dir: str, output_path: str
     """Cut the raw export to the prepared corpus, write it as CSV, read it back.
 
     The CSV has a header, doubles quotes and keeps blanks, so the text survives
-    the round trip unchanged (an empty text may come back as null).
+    the round trip unchanged, and empty and null texts stay apart.
     """
     path = output_path or work_folder(spark, "prepared-corpus")
     corpus_csv.write_prepared_corpus(prepared_corpus(spark, data_dir), path)
@@ -47,8 +47,7 @@ def prepare_labelled_corpus(spark: SparkSession, data_dir: str, output_path: str
 
 
 PREPARE_LABELLED_CORPUS_SQL = f"""
-SELECT tweet_id AS ItemID, airline_sentiment AS Sentiment,
-       CASE WHEN {PREPARED_TEXT_SQL} = '' THEN NULL ELSE {PREPARED_TEXT_SQL} END AS SentimentText
+SELECT tweet_id AS ItemID, airline_sentiment AS Sentiment, {PREPARED_TEXT_SQL} AS SentimentText
 FROM labelled_posts
 """
 
