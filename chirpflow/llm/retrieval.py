@@ -81,35 +81,38 @@ class ShardIndex:
         postings, counts = np.unique(place[asked] << 32 | owner[asked], return_counts=True)
         self.ids, self.documents = ids, postings & 0xFFFFFFFF
         self.values = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.documents] / mean_length))
-        self.first = np.searchsorted(postings >> 32, np.arange(len(vocabulary) + 1))
-        # One bound for each word and block that has postings.
+        # One entry for each word and block that has postings: where they start and their highest value.
         block = (postings >> 32) << 32 | self.documents // _BLOCK
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         self.bounds = np.maximum.reduceat(self.values, starts) if len(starts) else self.values
         self.blocks = block[starts] & 0xFFFFFFFF
-        self.block_first = np.searchsorted(block[starts] >> 32, np.arange(len(vocabulary) + 1))
+        self.starts = np.append(starts, len(postings))
+        self.entries = np.searchsorted(block[starts] >> 32, np.arange(len(vocabulary) + 1))
 
     def search(self, own: int, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The best ``k`` as ``-score, id``, best first."""
-        present = [(t, w) for t, w in zip(terms.tolist(), weights.tolist()) if self.first[t] < self.first[t + 1]]
+        present = [(self.entries[t], self.entries[t + 1], w) for t, w in zip(terms, weights) if self.entries[t] < self.entries[t + 1]]
         if not present:
             return []
-        most: dict[int, float] = {}
-        for term, weight in present:
-            part = slice(self.block_first[term], self.block_first[term + 1])
-            for block, bound in zip(self.blocks[part].tolist(), (self.bounds[part] * weight).tolist()):
-                most[block] = most.get(block, 0.0) + bound
+        most = np.zeros(len(self.ids) // _BLOCK + 1)
+        for low, high, weight in present:
+            most[self.blocks[low:high]] += weight * self.bounds[low:high]
         best: list[tuple[float, int]] = []
-        for block, bound in sorted(most.items(), key=lambda x: -x[1]):
-            if len(best) == k and bound < -best[-1][0] * (1 - 1e-9):
+        for block in np.argsort(-most, kind="stable"):
+            least = -best[-1][0] if len(best) == k else 0.0
+            if most[block] == 0 or most[block] < least * (1 - 1e-9):
                 break
-            scores: dict[int, float] = {}
-            for term, weight in present:
-                start, end = self.first[term], self.first[term + 1]
-                low, high = start + np.searchsorted(self.documents[start:end], [block * _BLOCK, (block + 1) * _BLOCK])
-                for document, value in zip(self.documents[low:high].tolist(), self.values[low:high].tolist()):
-                    scores[document] = scores.get(document, 0.0) + weight * value
-            best = sorted(best + [(-s, int(self.ids[d])) for d, s in scores.items() if self.ids[d] != own])[:k]
+            scores = np.zeros(_BLOCK)
+            for low, high, weight in present:
+                entry = low + np.searchsorted(self.blocks[low:high], block)
+                if entry < high and self.blocks[entry] == block:
+                    part = slice(self.starts[entry], self.starts[entry + 1])
+                    # A document stands once in a word's postings.
+                    scores[self.documents[part] - block * _BLOCK] += weight * self.values[part]
+            hits = np.flatnonzero((scores > 0) & (scores >= least))
+            ids, scores = self.ids[hits + block * _BLOCK], scores[hits]
+            order = np.lexsort((ids, -scores))[: k + 1]
+            best = sorted(best + [(-s, i) for s, i in zip(scores[order].tolist(), ids[order].tolist()) if i != own])[:k]
         return best
 
 

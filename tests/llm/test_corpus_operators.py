@@ -5,8 +5,10 @@ All texts, labels and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -150,6 +152,25 @@ def test_misspelled_terms_and_quotations():
     assert lexicon.score("you villlain") > 0.5 > lexicon.score('he wrote "villain" there') > 0 == lexicon.score("")
 
 
-def test_search_ranks_like_plain_bm25(documents):
-    found = retrieval.search(documents.where("doc_id < 100"), F.col("doc_id") % 20 == 0, k=3).collect()
-    assert {r.query_id for r in found} <= {0, 20, 40} and all(r.query_id != r.doc_id for r in found)
+def test_search_ranks_like_plain_bm25(documents, monkeypatch):
+    # Small blocks, so that some are skipped.
+    monkeypatch.setattr(retrieval, "_BLOCK", 4)
+    searched = documents.where("doc_id < 300 and doc_id != 5").dropDuplicates(["doc_id"]).coalesce(2)
+    words = {r.doc_id: r.text.lower().split() for r in searched.collect()}
+    holders = Counter(w for text in words.values() for w in set(text))
+    mean = sum(map(len, words.values())) / len(words)
+
+    def score(query, other):
+        total = 0.0
+        for word in set(words[query]) & set(words[other]):
+            n = words[other].count(word)
+            rarity = math.log(1 + (len(words) - holders[word] + 0.5) / (holders[word] + 0.5))
+            total += rarity * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words[other]) / mean))
+        return round(total, 9)
+
+    found = {(r.query_id, r.rank): (r.doc_id, round(r.score, 9)) for r in retrieval.search(searched, F.col("doc_id") % 20 == 0, k=5, terms=1000).collect()}
+    expected = {}
+    for query in (q for q in words if q % 20 == 0):
+        scores = sorted((-score(query, other), other) for other in words if other != query)
+        expected |= {(query, rank): (other, -s) for rank, (s, other) in enumerate(scores[:5], 1) if s}
+    assert found == expected
