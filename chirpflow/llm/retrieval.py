@@ -7,6 +7,10 @@ documents. A query visits blocks in order of the sum of its words' highest
 contributions and stops once no block can reach its k-th best score (block-max
 WAND). The shards' best ``k`` merge into the exact best ``k`` of the corpus.
 
+A few shards are searched first. Their k-th best hit is a bound that later rounds
+start from, so most shards have nothing to add for a query and the hits to merge
+don't grow with the number of shards. The last round searches every document.
+
 Queries are looked up in blocks of bounded size. Null and blank texts match
 nothing; a query's own id is left out of its results; equal scores go to the
 smaller id.
@@ -14,10 +18,12 @@ smaller id.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +34,12 @@ K1, B = 1.2, 0.75
 # Queries that are broadcast at a time.
 QUERY_BLOCK = 50_000
 # Documents in one block of a shard's index.
-_BLOCK = 256
+_BLOCK = 2048
+# Each round searches so many times the shards of the one before.
+_WIDEN = 8
+# A bound that every hit meets.
+NO_FLOOR = (0.0, 0)
+_HITS = "query_id long, doc_id long, score double"
 
 
 def corpus_statistics(documents: DataFrame) -> DataFrame:
@@ -81,38 +92,33 @@ class ShardIndex:
         postings, counts = np.unique(place[asked] << 32 | owner[asked], return_counts=True)
         self.ids, self.documents = ids, postings & 0xFFFFFFFF
         self.values = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.documents] / mean_length))
-        # One entry for each word and block that has postings: where they start and their highest value.
-        block = (postings >> 32) << 32 | self.documents // _BLOCK
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        self.bounds = np.maximum.reduceat(self.values, starts) if len(starts) else self.values
-        self.blocks = block[starts] & 0xFFFFFFFF
-        self.starts = np.append(starts, len(postings))
-        self.entries = np.searchsorted(block[starts] >> 32, np.arange(len(vocabulary) + 1))
-
-    def search(self, own: int, terms: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """The best ``k`` as ``-score, id``, best first."""
-        present = [(self.entries[t], self.entries[t + 1], w) for t, w in zip(terms, weights) if self.entries[t] < self.entries[t + 1]]
-        if not present:
-            return []
-        most = np.zeros(len(self.ids) // _BLOCK + 1)
-        for low, high, weight in present:
-            most[self.blocks[low:high]] += weight * self.bounds[low:high]
+        # Where the postings of each word and block start, and the highest value among them.
+        blocks = len(texts) // _BLOCK + 1
+        self.starts = np.searchsorted(postings, np.arange(len(vocabulary))[:, None] << 32 | np.arange(blocks + 1) * _BLOCK)
+        filled = self.starts[:, :-1] < self.starts[:, 1:]
+        self.bounds = np.zeros(filled.shape)
+        if len(postings):
+            self.bounds[filled] = np.maximum.reduceat(self.values, self.starts[:, :-1][filled])
+
+    def search(self, own: int, terms: np.ndarray, weights: np.ndarray, k: int, floor: tuple[float, int] = NO_FLOOR) -> list[tuple[float, int]]:
+        """The best ``k`` as ``-score, id``, best first, as far as they are no worse than ``floor``."""
+        most = weights @ self.bounds[terms]
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-most, kind="stable"):
-            least = -best[-1][0] if len(best) == k else 0.0
-            if most[block] == 0 or most[block] < least * (1 - 1e-9):
+        for block in np.argsort(-most, kind="stable").tolist():
+            if most[block] == 0 or most[block] < -floor[0] * (1 - 1e-9):
                 break
             scores = np.zeros(_BLOCK)
-            for low, high, weight in present:
-                entry = low + np.searchsorted(self.blocks[low:high], block)
-                if entry < high and self.blocks[entry] == block:
-                    part = slice(self.starts[entry], self.starts[entry + 1])
+            for (start, end), weight in zip(self.starts[terms, block : block + 2].tolist(), weights.tolist()):
+                if start < end:
                     # A document stands once in a word's postings.
-                    scores[self.documents[part] - block * _BLOCK] += weight * self.values[part]
-            hits = np.flatnonzero((scores > 0) & (scores >= least))
+                    scores[self.documents[start:end] - block * _BLOCK] += weight * self.values[start:end]
+            hits = np.flatnonzero((scores > 0) & (scores >= -floor[0]))
             ids, scores = self.ids[hits + block * _BLOCK], scores[hits]
-            order = np.lexsort((ids, -scores))[: k + 1]
-            best = sorted(best + [(-s, i) for s, i in zip(scores[order].tolist(), ids[order].tolist()) if i != own])[:k]
+            order = np.lexsort((ids, -scores))
+            order = order[ids[order] != own][:k]
+            best = sorted(best + [hit for hit in zip((-scores[order]).tolist(), ids[order].tolist()) if hit <= floor])[:k]
+            if len(best) == k:
+                floor = best[-1]
         return best
 
 
@@ -130,24 +136,44 @@ def search(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 12)
     asked = telling_terms(documents.where(is_query), statistics.where("term is not null"), count, terms).checkpoint()
     blocks = -(-(asked.select("query_id").distinct().count()) // QUERY_BLOCK) or 1
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = None
+    last_shard = rows.select(F.spark_partition_id().alias("shard")).agg(F.max("shard")).first()[0] or 0
+    steps = [1]
+    while steps[0] * _WIDEN <= last_shard:
+        steps.insert(0, steps[0] * _WIDEN)
+    found = []
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).orderBy("query_id", "term").toArrow()
         vocabulary, place = np.unique(np.asarray(part["term"]).view(np.uint64), return_inverse=True)
         queries, starts = np.unique(np.asarray(part["query_id"]), return_index=True)
         shared = spark.sparkContext.broadcast((vocabulary, queries, np.append(starts, len(place)), place, np.asarray(part["weight"])))
+        floors: dict[int, tuple[float, int]] = {}
+        for step in steps:
+            searched = rows.where(F.spark_partition_id() % step == 0) if step > 1 else rows
+            best = _best(searched.mapInArrow(_look_up(shared, spark.sparkContext.broadcast(floors), max(1.0, words / max(1, count)), k), _HITS), k)
+            if step > 1:
+                floors = {r.query_id: (-r.score, r.doc_id) for r in best.where(F.col("rank") == k).toLocalIterator()}
+        found.append(best)
+    return functools.reduce(DataFrame.unionByName, found)
+
 
-        def look_up(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            vocabulary, queries, starts, place, weights = shared.value
-            for batch in batches:
-                if not len(vocabulary) or not len(batch):
-                    continue
-                index = ShardIndex(list(word_hashes(batch["text"])), batch["doc_id"].to_numpy(), vocabulary, max(1.0, words / max(1, count)))
-                hits = [(int(q), i, -s) for n, q in enumerate(queries) for s, i in index.search(q, place[starts[n] : starts[n + 1]], weights[starts[n] : starts[n + 1]], k)]
-                columns = list(zip(*hits)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
-
-        hits = rows.mapInArrow(look_up, "query_id long, doc_id long, score double")
-        found = hits if found is None else found.unionByName(hits)
+def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+
+
+def _look_up(shared: Broadcast, floors: Broadcast, mean_length: float, k: int):
+    """A function that searches each batch of documents as one shard."""
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, queries, starts, place, weights = shared.value
+        for batch in batches:
+            if not len(vocabulary) or not len(batch):
+                continue
+            index = ShardIndex(list(word_hashes(batch["text"])), batch["doc_id"].to_numpy(), vocabulary, mean_length)
+            hits = []
+            for query, start, end in zip(queries.tolist(), starts[:-1].tolist(), starts[1:].tolist()):
+                hits += [(query, i, -s) for s, i in index.search(query, place[start:end], weights[start:end], k, floors.value.get(query, NO_FLOOR))]
+            columns = list(zip(*hits)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
+
+    return look_up

@@ -155,7 +155,7 @@ def test_misspelled_terms_and_quotations():
 def test_search_ranks_like_plain_bm25(documents, monkeypatch):
     # Small blocks, so that some are skipped.
     monkeypatch.setattr(retrieval, "_BLOCK", 4)
-    searched = documents.where("doc_id < 300 and doc_id != 5").dropDuplicates(["doc_id"]).coalesce(2)
+    searched = documents.where("doc_id < 300 and doc_id != 5").dropDuplicates(["doc_id"]).repartition(20)
     words = {r.doc_id: r.text.lower().split() for r in searched.collect()}
     holders = Counter(w for text in words.values() for w in set(text))
     mean = sum(map(len, words.values())) / len(words)
