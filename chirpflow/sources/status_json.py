@@ -3,8 +3,9 @@
 A line is a status when its value parses as a JSON object with a string field
 ``text``. Other lines -- empty lines, rate-limit and deletion notices, messages
 cut off in transit -- are quarantined with a reason instead of failing the job.
-Decoding is one ``from_json`` call with a declared schema (no inference pass),
-so it runs row by row inside the JVM on batch and streaming input alike.
+A message is parsed once, strictly, and its fields are read with a declared
+schema, so decoding runs row by row inside the JVM on batch and streaming input
+alike. A field of another type than declared reads as null.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ STATUS_MESSAGE_SCHEMA = T.StructType(
         ),
         T.StructField("lang", T.StringType()),
         T.StructField("timestamp_ms", T.StringType()),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 
@@ -48,11 +48,7 @@ DAY_OF_WEEK_PREFIX = r"^[A-Za-z]{3} "
 REJECT_EMPTY = "empty"
 REJECT_INVALID_JSON = "invalid_json"
 REJECT_NOT_STATUS = "not_status"
-
-
-def decode_message(value: Column) -> Column:
-    """Parse a message text into the status struct (permissive: bad JSON is flagged)."""
-    return F.from_json(value, STATUS_MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+END_MARK = "end of line"
 
 
 def parse_created_at(text: Column) -> Column:
@@ -64,53 +60,31 @@ def _is_blank(value: Column) -> Column:
     return F.coalesce(value.rlike(r"^\s*$"), F.lit(True))
 
 
-def _is_json_object(value: Column) -> Column:
-    # A JSON object starts with "{" after blanks; arrays and scalars are not statuses.
-    return F.ltrim(value).startswith("{")
-
-
-def _is_valid_json(value: Column) -> Column:
-    """Strict JSON validity (Spark's variant parser); used only on lines ``from_json`` rejected."""
-    return F.try_parse_json(value).isNotNull()
-
-
-# ``from_json`` hands a non-string JSON value of a string field over as its JSON
-# text ("5", "true", "{...}"). Only texts that look like such a value are
-# checked against the message's own JSON type, so ordinary texts are parsed once.
-LITERAL_LOOKING_TEXT = r"^(-?[0-9][0-9.eE+-]*|true|false|null)$|^[\[{]"
-
-
-# The closing brace of an object, followed only by JSON whitespace.
-OBJECT_END = r"\}[ \t\n\r]*$"
-
-
-def _text_is_json_string(value: Column, text: Column) -> Column:
-    literal_like = text.rlike(LITERAL_LOOKING_TEXT)
-    json_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.text", "variant"))
-    return F.when(literal_like, F.coalesce(json_type == F.lit("STRING"), F.lit(False))).otherwise(F.lit(True))
-
-
 def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``msg`` (parsed struct) and ``kind`` (status / reject reason) columns.
 
     A line is a status when it is a JSON object whose ``text`` field is a JSON
     string. Rejects are ``empty`` (blank), ``invalid_json`` or ``not_status``
     (valid JSON of another shape, such as rate-limit and deletion notices).
+    An object that repeats a key is ambiguous and counts as invalid.
     """
     value = F.col(value_col)
-    out = lines.withColumn("msg", decode_message(value))
-    parsed_ok = F.col("msg").isNotNull() & F.col("msg._corrupt_record").isNull()
-    text = F.col("msg.text")
+    # The parser ignores what follows the first value. In an array that ends with a mark,
+    # a line that holds more or less than one value moves the mark from its place.
+    out = lines.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]'))))
+
+    def part(path: str) -> Column:
+        return F.try_variant_get("_parsed", path, "variant")
+
+    one_value = F.coalesce(F.try_variant_get("_parsed", "$[1]", "string") == END_MARK, F.lit(False)) & part("$[2]").isNull()
     kind = (
         F.when(_is_blank(value), F.lit(REJECT_EMPTY))
-        .when(~parsed_ok & ~_is_valid_json(value), F.lit(REJECT_INVALID_JSON))
-        .when(~parsed_ok, F.lit(REJECT_NOT_STATUS))
-        # from_json ignores text after the object, but a JSON object ends with "}".
-        .when(~value.rlike(OBJECT_END), F.lit(REJECT_INVALID_JSON))
-        .when(_is_json_object(value) & text.isNotNull() & _text_is_json_string(value, text), F.lit("status"))
+        .when(~one_value, F.lit(REJECT_INVALID_JSON))
+        .when(F.schema_of_variant(part("$[0].text")) == "STRING", F.lit("status"))
         .otherwise(F.lit(REJECT_NOT_STATUS))
     )
-    return out.withColumn("kind", kind)
+    msg = F.try_variant_get("_parsed", "$[0]", STATUS_MESSAGE_SCHEMA.simpleString())
+    return out.withColumn("msg", msg).withColumn("kind", kind).drop("_parsed")
 
 
 def parse_statuses(lines: DataFrame) -> DataFrame:

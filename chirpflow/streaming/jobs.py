@@ -25,6 +25,9 @@ from chirpflow.streaming.core import REPLAY_TRIGGER, run_replay, start, write_ba
 
 # Posts the relay forwards before it stops.
 RELAY_CAP = 1999
+# Files that one micro-batch of a replay reads. Jobs whose result depends on the order of arrival
+# (the capped relay, and those that close windows or sessions) take all landed files together.
+REPLAY_FILES = 64
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -32,10 +35,10 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return out, f"{out}/_checkpoint"
 
 
-def relay_tracked_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def relay_tracked_statuses(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Relay keyword-tracked posts of the raw message stream; returns the relayed rows."""
     out, ckpt = _folders(spark, "status-relay")
-    query, _ = relay.start_relay(spark, read_table_stream(spark, data_dir, STATUS_JSON), out, ckpt, REPLAY_TRIGGER)
+    query, _ = relay.start_relay(spark, read_table_stream(spark, data_dir, STATUS_JSON, files_per_batch), out, ckpt, REPLAY_TRIGGER)
     run_replay(query)
     return spark.read.parquet(f"{out}/records").select("line_id", "received_at", "user_id", "screen_name", "line")
 
@@ -50,33 +53,33 @@ def capped_status_relay(spark: SparkSession, data_dir: str, cap: int = RELAY_CAP
     return spark.read.parquet(f"{out}/records").select("line_id", "received_at", "line")
 
 
-def classify_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_status_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Relay and score tracked posts with the saved classifier; returns the predictions."""
     model = saved_model(spark, data_dir)
     out, ckpt = _folders(spark, "status-classification")
     query, _ = relay.start_relay(
-        spark, read_table_stream(spark, data_dir, STATUS_JSON), out, ckpt, REPLAY_TRIGGER, model=model
+        spark, read_table_stream(spark, data_dir, STATUS_JSON, files_per_batch), out, ckpt, REPLAY_TRIGGER, model=model
     )
     run_replay(query)
     return spark.read.parquet(f"{out}/scored").select("line_id", "SentimentText", "prediction")
 
 
-def score_feed_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feed_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Score every line of the line stream with the saved classifier."""
     model = saved_model(spark, data_dir)
     out, ckpt = _folders(spark, "line-scoring")
     query = scoring.start_line_scoring(
-        spark, read_table_stream(spark, data_dir, FEED_LINES), model, out, ckpt, REPLAY_TRIGGER
+        spark, read_table_stream(spark, data_dir, FEED_LINES, files_per_batch), model, out, ckpt, REPLAY_TRIGGER
     )
     run_replay(query)
     return spark.read.parquet(f"{out}/scored").select("line_id", "arrived_at", "SentimentText", "prediction")
 
 
-def window_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_word_counts_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Final word counts per sliding 20 s window of the line stream."""
     out, ckpt = _folders(spark, "window-word-counts")
     query = counts.start_word_counts(
-        read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER, watermark=None
+        read_table_stream(spark, data_dir, FEED_LINES, files_per_batch), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER, watermark=None
     )
     run_replay(query)
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
@@ -99,23 +102,23 @@ def ranked_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed.unionByName(still_open.select(*cols))
 
 
-def window_record_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_record_counts_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Final record counts and messages per sliding 20 s window of the line stream."""
     out, ckpt = _folders(spark, "window-record-counts")
-    query = counts.start_record_counts(read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", out, ckpt, REPLAY_TRIGGER, watermark=None)
+    query = counts.start_record_counts(read_table_stream(spark, data_dir, FEED_LINES, files_per_batch), "arrived_at", out, ckpt, REPLAY_TRIGGER, watermark=None)
     run_replay(query)
     final = counts.read_final(spark, out, ["window_start", "window_end"], ["records"])
     return final.withColumn("message", format_count_message(F.col("records")))
 
 
-def tracked_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_word_counts_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Decode, keep keyword posts, clean and count words per 20 s arrival window.
 
     Two queries share the message stream: one quarantines non-status lines, the
     other counts words of the relayed posts.
     """
     out, ckpt = _folders(spark, "tracked-word-counts")
-    decoded = with_decoded(read_table_stream(spark, data_dir, STATUS_JSON))
+    decoded = with_decoded(read_table_stream(spark, data_dir, STATUS_JSON, files_per_batch))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         write_batch_parquet(relay.rejected(batch), f"{out}/quarantine", batch_id)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chirpflow.jobs import window_jobs
 from chirpflow.sources.tables import FEED_LINES, read_table_stream
 from chirpflow.streaming import jobs
 
@@ -18,8 +20,13 @@ def test_replay_of_a_folder_equals_replay_of_a_file(spark, sf0001, scratch):
         assert one.exceptAll(many).isEmpty()
 
 
-def test_replay_counts_every_line(spark, sf0001, scratch):
+def test_small_batches_with_the_newest_lines_first_count_every_line(spark, sf0001, scratch):
     lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
-    lines.repartition(4).write.parquet(f"{scratch}/feed_lines.parquet")
-    records = jobs.window_record_counts_stream(spark, scratch).agg(F.sum("records")).first()[0]
-    assert records == 2 * lines.count()
+    quarters = lines.withColumn("quarter", F.ntile(4).over(Window.orderBy("line_id")))
+    for quarter in (4, 3, 2, 1):
+        quarters.where(F.col("quarter") == quarter).drop("quarter").coalesce(1).write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+    records = jobs.window_record_counts_stream(spark, scratch, files_per_batch=1)
+    assert records.agg(F.sum("records")).first()[0] == 2 * lines.count()
+    words = jobs.window_word_counts_stream(spark, scratch, files_per_batch=1)
+    expected = window_jobs.window_word_counts(spark, sf0001).select(words.columns)
+    assert words.count() == expected.count() and words.exceptAll(expected).isEmpty()

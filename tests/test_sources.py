@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.split import split_bucket, split_name
 from chirpflow.operators.corpus import MissingColumnsError, prepare_corpus
 from chirpflow.sources import corpus_csv
-from chirpflow.sources.status_json import parse_statuses, reject_lines
+from chirpflow.sources.status_json import parse_statuses, reject_lines, with_decoded
 from chirpflow.sources.tables import LABELLED_POSTS_SCHEMA
 
 # Made-up stream messages: three statuses, notices, a cut-off message and blanks.
@@ -139,3 +139,20 @@ def test_raw_csv_export_checks_its_header(spark, scratch):
     raw.drop("airline").write.options(**corpus_csv.CSV_DIALECT).csv(f"{scratch}/cut")
     with pytest.raises(MissingColumnsError):
         corpus_csv.read_raw_export_csv(spark, f"{scratch}/cut")
+
+
+def test_status_lines_by_their_json_alone(spark):
+    # Made-up messages.
+    statuses = [
+        '\n\t{"text": "a"}', '{"text": "a", "id": "x"}', '{"text": "a", "truncated": "maybe"}', '{"text": "5", "user": {"id": [1]}}',
+        '{"text": "a", "extended_tweet": 3}', '{"text": "a", "id": 9007199254740993, "user": {"id": 1712345678901234567}} \n',
+    ]
+    invalid = ["{'text': 'a'}", '{"text": "a"} {"text": "b"}', '{"text": "a"}, {"text": "b"}', '{"text": "a"},', '{"text": "a"}]', '{"text": "a', '{"text": "a", "text": "b"}']
+    other = ['{"text": 5}', '{"text": null}', '[{"text": "a"}]', '"text"', "null", '{"limit": {"text": "a"}}', "{}"]
+    expected = dict.fromkeys(statuses, "status") | dict.fromkeys(invalid, "invalid_json") | dict.fromkeys(other, "not_status") | {" \n": "empty", "": "empty", None: "empty"}
+    found = with_decoded(spark.createDataFrame([(value,) for value in expected], "value string")).collect()
+    assert {r.value: r.kind for r in found} == expected
+    read = {r.value: r.msg for r in found}
+    assert all(read[value].text in ("a", "5") for value in statuses)
+    assert read[statuses[1]].id is None
+    assert (read[statuses[5]].id, read[statuses[5]].user.id) == (9007199254740993, 1712345678901234567)
