@@ -1,7 +1,7 @@
 """Status relay: raw messages in, keyword-tracked posts out as text lines.
 
 One streaming query reads the raw message log. Each micro-batch is decoded
-once (``from_json`` with a declared schema) and persisted, then fans out to:
+once and persisted, then fans out to:
 
 * ``records/`` -- relayed posts ``line_id, received_at, user_id, screen_name, line``;
 * ``lines/`` -- the same posts as UTF-8 text, one newline-terminated line each;
