@@ -1,25 +1,31 @@
 """Exact top-k search with BM25, over inverted indexes that skip what can't win.
 
-Document counts of words and the mean length come from the whole corpus, so a
-score does not depend on where a document lies. Each shard of the corpus gets an
-inverted index with the highest contribution of every word in every block of
-documents. A query visits blocks in order of the sum of its words' highest
-contributions and stops once no block can reach its k-th best score (block-max
-WAND). The shards' best ``k`` merge into the exact best ``k`` of the corpus.
+A query is the set of all distinct words of its text. Document counts of words
+and the mean length come from the whole corpus, so a score does not depend on
+where a document lies. Each block of documents gets an inverted index with the
+highest contribution of every word. A query skips the blocks in which the sum of
+its words' highest contributions can't reach its k-th best score (block-max
+pruning). The blocks' best ``k`` merge into the exact best ``k`` of the corpus.
+
+Long texts share frequent words with most documents. Those words' contributions
+are summed by a matrix product for many queries at once, and only the rarer
+words go through their postings. Contributions are multiples of one small power
+of two, so their sums are exact in any order and equal texts score the same.
 
 A few shards are searched first. Their k-th best hit is a bound that later rounds
 start from, so most shards have nothing to add for a query and the hits to merge
 don't grow with the number of shards. The last round searches every document.
 
-Queries are looked up in blocks of bounded size. Null and blank texts match
-nothing; a query's own id is left out of its results; equal scores go to the
-smaller id.
+Queries are looked up in blocks with a bounded number of words. Null and blank
+texts match nothing; a query's own id is left out of its results; equal scores
+go to the smaller id.
 """
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +37,15 @@ from chirpflow.llm.words import word_hashes
 from chirpflow.session import shared_dir
 
 K1, B = 1.2, 0.75
-# Queries that are broadcast at a time.
-QUERY_BLOCK = 50_000
-# Documents in one block of a shard's index.
+# Words of queries, counted once for each query, that are broadcast at a time.
+QUERY_WORDS = 5_000_000
+# Documents in one block of a shard, and queries that are scored on it at a time.
 _BLOCK = 2048
+_QUERIES = 256
+# Words in more than this share of a block's documents go through the matrix product.
+_FREQUENT = 1 / 12
 # Each round searches so many times the shards of the one before.
 _WIDEN = 8
-# A bound that every hit meets.
-NO_FLOOR = (0.0, 0)
 _HITS = "query_id long, doc_id long, score double"
 
 
@@ -60,81 +67,126 @@ def corpus_statistics(documents: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
 
 
-def telling_terms(queries: DataFrame, statistics: DataFrame, total: int, terms: int) -> DataFrame:
-    """``query_id, term, weight``: the ``terms`` words of each whole text that tell most about it.
+def query_terms(queries: DataFrame, statistics: DataFrame, total: int) -> DataFrame:
+    """``query_id, term, weight``: all distinct words of each text with their rarity in the corpus.
 
-    A word counts by its frequency in the text times its rarity in the corpus;
-    words that no other document has can't find any and are left out.
+    Words that no other document has can't find any and are left out.
     """
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, text in zip(batch["doc_id"], word_hashes(batch["text"])):
-                found, counts = np.unique(text, return_counts=True)
+                found = np.unique(text)
                 numbers = pa.array(np.full(len(found), number.as_py(), dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([numbers, pa.array(found.view(np.int64)), pa.array(counts)], ["query_id", "term", "n"])
+                yield pa.RecordBatch.from_arrays([numbers, pa.array(found.view(np.int64))], ["query_id", "term"])
 
     rarity = F.log1p((total - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    found = queries.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(words, "query_id long, term long, n long")
-    found = found.groupBy("query_id", "term").agg(F.max("n").alias("n")).join(statistics.where("documents > 1"), "term").withColumn("weight", rarity)
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.col("n") * F.col("weight")), "term")
-    return found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= terms).select("query_id", "term", "weight")
+    found = queries.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").mapInArrow(words, "query_id long, term long")
+    return found.distinct().join(statistics.where("documents > 1"), "term").select("query_id", "term", rarity.alias("weight"))
 
 
-class ShardIndex:
-    """Postings of the words that some query asks for, with block maxima."""
+@dataclass(frozen=True)
+class Queries:
+    """Sorted query ids, and the places of each one's words in the sorted vocabulary."""
 
-    def __init__(self, texts: list[np.ndarray], ids: np.ndarray, vocabulary: np.ndarray, mean_length: float) -> None:
+    ids: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
+    # What contributions to a score are multiples of.
+    unit: float
+
+    @classmethod
+    def of(cls, terms: pa.Table) -> Queries:
+        vocabulary, first, places = np.unique(np.asarray(terms["term"]).view(np.uint64), return_index=True, return_inverse=True)
+        ids, owner = np.unique(np.asarray(terms["query_id"]), return_inverse=True)
+        weights = np.asarray(terms["weight"])[first]
+        highest = np.bincount(owner, weights[places]).max(initial=1) * (K1 + 1)
+        starts = np.append(0, np.cumsum(np.bincount(owner, minlength=len(ids))))
+        return cls(ids, starts, places[np.argsort(owner, kind="stable")].astype(np.int32), vocabulary, weights, 2.0 ** (np.ceil(np.log2(highest)) - 52))
+
+
+class BlockIndex:
+    """What each word that some query asks for adds to the scores of a block of documents."""
+
+    def __init__(self, texts: list[np.ndarray], ids: np.ndarray, queries: Queries, mean_length: float) -> None:
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         words, owner = np.concatenate([np.zeros(0, np.uint64), *texts]), np.repeat(np.arange(len(texts)), lengths)
-        place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        asked = vocabulary[place] == words
+        found, inverse = np.unique(words, return_inverse=True)
+        place = np.minimum(np.searchsorted(queries.vocabulary, found), len(queries.vocabulary) - 1)
+        place = np.where(queries.vocabulary[place] == found, place, -1)[inverse]
+        asked = place >= 0
         postings, counts = np.unique(place[asked] << 32 | owner[asked], return_counts=True)
-        self.ids, self.documents = ids, postings & 0xFFFFFFFF
-        self.values = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.documents] / mean_length))
-        # Where the postings of each word and block start, and the highest value among them.
-        blocks = len(texts) // _BLOCK + 1
-        self.starts = np.searchsorted(postings, np.arange(len(vocabulary))[:, None] << 32 | np.arange(blocks + 1) * _BLOCK)
-        filled = self.starts[:, :-1] < self.starts[:, 1:]
-        self.bounds = np.zeros(filled.shape)
+        terms, self.documents = postings >> 32, postings & 0xFFFFFFFF
+        values = queries.weights[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.documents] / mean_length))
+        self.ids, self.values = ids, np.rint(values / queries.unit) * queries.unit
+        self.counts = np.bincount(terms, minlength=len(queries.vocabulary))
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.highest = np.zeros(len(self.counts))
         if len(postings):
-            self.bounds[filled] = np.maximum.reduceat(self.values, self.starts[:, :-1][filled])
-
-    def search(self, own: int, terms: np.ndarray, weights: np.ndarray, k: int, floor: tuple[float, int] = NO_FLOOR) -> list[tuple[float, int]]:
-        """The best ``k`` as ``-score, id``, best first, as far as they are no worse than ``floor``."""
-        most = weights @ self.bounds[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-most, kind="stable").tolist():
-            if most[block] == 0 or most[block] < -floor[0] * (1 - 1e-9):
-                break
-            scores = np.zeros(_BLOCK)
-            for (start, end), weight in zip(self.starts[terms, block : block + 2].tolist(), weights.tolist()):
-                if start < end:
-                    # A document stands once in a word's postings.
-                    scores[self.documents[start:end] - block * _BLOCK] += weight * self.values[start:end]
-            hits = np.flatnonzero((scores > 0) & (scores >= -floor[0]))
-            ids, scores = self.ids[hits + block * _BLOCK], scores[hits]
-            order = np.lexsort((ids, -scores))
-            order = order[ids[order] != own][:k]
-            best = sorted(best + [hit for hit in zip((-scores[order]).tolist(), ids[order].tolist()) if hit <= floor])[:k]
-            if len(best) == k:
-                floor = best[-1]
-        return best
-
-
-def search(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 12) -> DataFrame:
+            self.highest[self.counts > 0] = np.maximum.reduceat(self.values, self.starts[self.counts > 0])
+        frequent = np.flatnonzero(self.counts > _FREQUENT * len(ids))
+        self.rows = np.full(len(self.counts), -1, dtype=np.int32)
+        self.rows[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), len(ids)))
+        tabled = self.rows[terms] >= 0
+        self.table[self.rows[terms[tabled]], self.documents[tabled]] = self.values[tabled]
+        self.counts[frequent] = 0
+
+    def scores(self, owner: np.ndarray, places: np.ndarray, number: int) -> np.ndarray:
+        """The scores of all documents for ``number`` queries; ``owner`` tells whose word each place is."""
+        rows = self.rows[places]
+        asked = np.zeros((number, len(self.table)))
+        asked[owner[rows >= 0], rows[rows >= 0]] = 1
+        rare = self.counts[places] > 0
+        owner, places = owner[rare], places[rare]
+        counts = self.counts[places]
+        postings = np.repeat(self.starts[places] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        cells = np.repeat(owner * len(self.ids), counts) + self.documents[postings]
+        return asked @ self.table + np.bincount(cells, self.values[postings], number * len(self.ids)).reshape(number, -1)
+
+    def search(self, queries: Queries, k: int, floors: np.ndarray, floor_ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Query ids, document ids and scores of each query's best ``k``, as far as they are no worse than its floor.
+
+        A floor is the score and id of a k-th best hit, or 0; better ones found here replace it.
+        """
+        highest = np.add.reduceat(self.highest[queries.places], queries.starts[:-1])
+        reachable = np.flatnonzero((highest > 0) & (highest >= floors))
+        for start in range(0, len(reachable), _QUERIES):
+            chunk = reachable[start : start + _QUERIES]
+            lengths = queries.starts[chunk + 1] - queries.starts[chunk]
+            places = queries.places[np.repeat(queries.starts[chunk] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+            scores = self.scores(np.repeat(np.arange(len(chunk)), lengths), places, len(chunk))
+            own = np.flatnonzero(np.isin(self.ids, queries.ids[chunk]))
+            scores[np.searchsorted(queries.ids[chunk], self.ids[own]), own] = 0
+            least = floors[chunk]
+            if len(self.ids) > k and not least.all():
+                least[least == 0] = np.partition(scores[least == 0], -k, axis=1)[:, -k]
+            query, document = np.divmod(np.flatnonzero(scores >= np.maximum(least, queries.unit)[:, None]), len(self.ids))
+            score, ids, query = scores[query, document], self.ids[document], chunk[query]
+            kept = (score > floors[query]) | (ids <= floor_ids[query])
+            score, ids, query = score[kept], ids[kept], query[kept]
+            order = np.lexsort((ids, -score, query))
+            score, ids, query = score[order], ids[order], query[order]
+            rank = np.arange(len(query)) - np.searchsorted(query, query)
+            last = rank == k - 1
+            floors[query[last]], floor_ids[query[last]] = score[last], ids[last]
+            yield queries.ids[query[rank < k]], ids[rank < k], score[rank < k]
+
+
+def search(documents: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ``k`` documents most like each query document.
 
-    A query is the set of its ``terms`` most telling words; all documents are
-    searched, and the result is exact for that query.
+    All distinct words of a query document count, and all documents are searched.
     """
     spark = documents.sparkSession
     shared_dir(spark)
     statistics = corpus_statistics(documents).checkpoint()
     totals = statistics.where("term is null").first()
     count, words = (totals.documents, totals.words) if totals else (0, 0)
-    asked = telling_terms(documents.where(is_query), statistics.where("term is not null"), count, terms).checkpoint()
-    blocks = -(-(asked.select("query_id").distinct().count()) // QUERY_BLOCK) or 1
+    asked = query_terms(documents.where(is_query), statistics.where("term is not null"), count).checkpoint()
+    blocks = -(-asked.count() // QUERY_WORDS) or 1
     rows = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     last_shard = rows.select(F.spark_partition_id().alias("shard")).agg(F.max("shard")).first()[0] or 0
     steps = [1]
@@ -142,16 +194,16 @@ def search(documents: DataFrame, is_query: Column, k: int = 10, terms: int = 12)
         steps.insert(0, steps[0] * _WIDEN)
     found = []
     for block in range(blocks):
-        part = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).orderBy("query_id", "term").toArrow()
-        vocabulary, place = np.unique(np.asarray(part["term"]).view(np.uint64), return_inverse=True)
-        queries, starts = np.unique(np.asarray(part["query_id"]), return_index=True)
-        shared = spark.sparkContext.broadcast((vocabulary, queries, np.append(starts, len(place)), place, np.asarray(part["weight"])))
-        floors: dict[int, tuple[float, int]] = {}
+        queries = Queries.of(asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow())
+        shared = spark.sparkContext.broadcast(queries)
+        floors, floor_ids = np.zeros(len(queries.ids)), np.zeros(len(queries.ids), dtype=np.int64)
         for step in steps:
             searched = rows.where(F.spark_partition_id() % step == 0) if step > 1 else rows
-            best = _best(searched.mapInArrow(_look_up(shared, spark.sparkContext.broadcast(floors), max(1.0, words / max(1, count)), k), _HITS), k)
+            best = _best(searched.mapInArrow(_look_up(shared, spark.sparkContext.broadcast((floors, floor_ids)), max(1.0, words / max(1, count)), k), _HITS), k)
             if step > 1:
-                floors = {r.query_id: (-r.score, r.doc_id) for r in best.where(F.col("rank") == k).toLocalIterator()}
+                last = best.where(F.col("rank") == k).toArrow()
+                place = np.searchsorted(queries.ids, np.asarray(last["query_id"]))
+                floors[place], floor_ids[place] = np.asarray(last["score"]), np.asarray(last["doc_id"])
         found.append(best)
     return functools.reduce(DataFrame.unionByName, found)
 
@@ -161,19 +213,17 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-def _look_up(shared: Broadcast, floors: Broadcast, mean_length: float, k: int):
-    """A function that searches each batch of documents as one shard."""
+def _look_up(shared: Broadcast, bounds: Broadcast, mean_length: float, k: int):
+    """A function that searches the documents of one shard, block by block."""
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, queries, starts, place, weights = shared.value
-        for batch in batches:
-            if not len(vocabulary) or not len(batch):
-                continue
-            index = ShardIndex(list(word_hashes(batch["text"])), batch["doc_id"].to_numpy(), vocabulary, mean_length)
-            hits = []
-            for query, start, end in zip(queries.tolist(), starts[:-1].tolist(), starts[1:].tolist()):
-                hits += [(query, i, -s) for s, i in index.search(query, place[start:end], weights[start:end], k, floors.value.get(query, NO_FLOOR))]
-            columns = list(zip(*hits)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())], ["query_id", "doc_id", "score"])
+        queries = shared.value
+        floors, floor_ids = (x.copy() for x in bounds.value)
+        for whole in batches:
+            for start in range(0, len(whole) if len(queries.ids) else 0, _BLOCK):
+                batch = whole.slice(start, _BLOCK)
+                index = BlockIndex(list(word_hashes(batch["text"])), batch["doc_id"].to_numpy(), queries, mean_length)
+                for hits in index.search(queries, k, floors, floor_ids):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in hits], ["query_id", "doc_id", "score"])
 
     return look_up

@@ -168,9 +168,18 @@ def test_search_ranks_like_plain_bm25(documents, monkeypatch):
             total += rarity * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words[other]) / mean))
         return round(total, 9)
 
-    found = {(r.query_id, r.rank): (r.doc_id, round(r.score, 9)) for r in retrieval.search(searched, F.col("doc_id") % 20 == 0, k=5, terms=1000).collect()}
+    found = {(r.query_id, r.rank): (r.doc_id, round(r.score, 9)) for r in retrieval.search(searched, F.col("doc_id") % 20 == 0, k=5).collect()}
     expected = {}
     for query in (q for q in words if q % 20 == 0):
         scores = sorted((-score(query, other), other) for other in words if other != query)
         expected |= {(query, rank): (other, -s) for rank, (s, other) in enumerate(scores[:5], 1) if s}
     assert found == expected
+
+
+def test_every_word_of_a_long_query_counts(spark, monkeypatch):
+    # Few words at a time, so that each query is looked up in a block of its own.
+    monkeypatch.setattr(retrieval, "QUERY_WORDS", 30)
+    words = [f"w{k}" for k in range(30)]
+    texts = [(0, " ".join(words)), (1, " ".join(words[::-1])), *((10 + k, word) for k, word in enumerate(words))]
+    found = retrieval.search(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 2, k=40).collect()
+    assert {(r.query_id, r.doc_id) for r in found} == {(q, d) for q in (0, 1) for d in (1 - q, *range(10, 40))}
