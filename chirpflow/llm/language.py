@@ -39,12 +39,17 @@ _BATCH = 256
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Landmark flags (packed bits) and one weight per landmark and language."""
+    """Landmark flags (packed bits) and one weight per landmark and language.
+
+    A text whose score lies below ``least`` is in none of the languages: it stands
+    out from a guess less than half as much as every held-out text of the sample.
+    """
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    least: float = 0.0
 
 
 @functools.cache
@@ -121,6 +126,19 @@ def fit_language(documents: DataFrame, label: str = "lang", per_language: int =
     whitening = vectors[:, kept] / np.sqrt(values[kept])
     kernel = np.concatenate([_unpacked(packed[k : k + _BATCH]) @ landmarks.T for k in range(0, len(packed), _BATCH)])
     features = kernel @ whitening
+    separators, bias = _separators(features, names, languages)
+    least = 0.0
+    held_out = np.arange(len(names)) % 5 == 0
+    held_out[chosen] = False
+    if len(languages) > 1 and held_out.any():
+        tried, tried_bias = _separators(features[~held_out], names[~held_out], languages)
+        guess = 1 / len(languages)
+        least = guess + max(0.0, float((features[held_out] @ tried + tried_bias).max(axis=1).min()) - guess) / 2
+    return LanguageModel(languages, packed[chosen], (whitening @ separators).astype(np.float32), bias.astype(np.float32), least)
+
+
+def _separators(features: np.ndarray, names: np.ndarray, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ridge regression of each language against the rest: weights and bias."""
     # Rare languages weigh as much as frequent ones.
     targets = (names[:, None] == np.array(languages, dtype=object)[None, :]).astype(np.float64)
     weight = (targets / targets.sum(axis=0)).sum(axis=1, keepdims=True) * len(names) / len(languages)
@@ -129,8 +147,7 @@ def fit_language(documents: DataFrame, label: str = "lang", per_language: int =
     shifted = features - centre
     ridge = shifted.T @ (weight * shifted) + RIDGE * len(names) * np.eye(features.shape[1]) / features.shape[1]
     separators = np.linalg.solve(ridge, shifted.T @ (weight * (targets - mean)))
-    weights = whitening @ separators
-    return LanguageModel(languages, packed[chosen], weights.astype(np.float32), (mean - centre @ separators).astype(np.float32))
+    return separators, mean - centre @ separators
 
 
 def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

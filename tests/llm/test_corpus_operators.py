@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, retrieval, toxicity, urls
 from chirpflow.llm.lexicon import Lexicon, compile_words
 from chirpflow.llm.queries import vocabulary_file
@@ -183,3 +184,14 @@ def test_every_word_of_a_long_query_counts(spark, monkeypatch):
     texts = [(0, " ".join(words)), (1, " ".join(words[::-1])), *((10 + k, word) for k, word in enumerate(words))]
     found = retrieval.search(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 2, k=40).collect()
     assert {(r.query_id, r.doc_id) for r in found} == {(q, d) for q in (0, 1) for d in (1 - q, *range(10, 40))}
+
+
+def test_language_stage_drops_noise_and_keeps_clean_texts(spark, data_root):
+    documents = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet"))
+    # Letter noise, made up for the test.
+    noise = ["".join(random.Random(k).choices("abcdefghijklmnopqrstuvwxyz     ", k=600)) for k in range(20)]
+    rows = spark.createDataFrame([(-1 - k, text) for k, text in enumerate(noise)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_language(spark, documents.unionByName(rows, allowMissingColumns=True), data_root)
+    noisy, clean = kept.agg(F.count_if(F.col("doc_id") < 0), F.count_if(F.col("doc_id") >= 0)).first()
+    assert noisy <= 2
+    assert clean >= 0.999 * documents.where(F.col("text").rlike(r"\p{L}")).count()
