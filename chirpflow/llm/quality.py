@@ -7,8 +7,8 @@ factor, so a document is scored in time linear in its features.
 
 Null and empty texts have no word features and are scored by their statistics.
 Every row gets a score, repeated rows the same one; null or negative metadata
-counts as 0; further columns pass through untouched. Without labelled documents
-every score is 0.5.
+counts as 0; further columns pass through untouched. Unless there are labelled
+documents of both kinds to learn from, every score is 0.5.
 """
 
 from __future__ import annotations
@@ -116,6 +116,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
 
 def _learn(features: list[np.ndarray], values: list[np.ndarray], labels: np.ndarray, size: int, metadata: tuple[str, ...]) -> FactorisationMachine:
     """Logistic loss, minimised with Adam over shuffled batches; both labels weigh the same."""
+    if len(np.unique(labels)) < 2:
+        return FactorisationMachine(0.0, np.zeros(size, np.float32), np.zeros((size, FACTORS), np.float32), metadata)
     random = np.random.default_rng(1)
     # Column 0 holds the linear weights, the others the factors.
     table = np.concatenate((np.zeros((size, 1)), random.normal(0, 0.05, (size, FACTORS))), axis=1).astype(np.float32)

@@ -195,3 +195,12 @@ def test_language_stage_drops_noise_and_keeps_clean_texts(spark, data_root):
     noisy, clean = kept.agg(F.count_if(F.col("doc_id") < 0), F.count_if(F.col("doc_id") >= 0)).first()
     assert noisy <= 2
     assert clean >= 0.999 * documents.where(F.col("text").rlike(r"\p{L}")).count()
+
+
+@pytest.mark.parametrize("labels", [[], [(-5, 1), (-6, 0)], [(1, 0)]])
+def test_stages_keep_documents_when_labels_are_missing(spark, documents, scratch, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_good_quality(spark, unlabelled, scratch).count() == documents.count()
+    kept = corpus_pipeline.keep_known_language(spark, unlabelled, scratch)
+    assert kept.count() == documents.where(F.col("text").rlike(r"\S")).count()
