@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, retrieval, toxicity, urls
+from chirpflow.llm import bpe, chat, jaccard, language, licenses, mixing, neighbours, quality, retrieval, toxicity, urls
 from chirpflow.llm.tables import in_fold, read_corpus_table
 
 
@@ -105,3 +105,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``query_id, rank, doc_id, score``: the ten documents that BM25 finds for every twentieth document."""
     return retrieval.search(read_corpus_table(spark, data_dir, "documents"), F.col("doc_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` of every document.
+
+    The base columns tell where the names of three licenses stand word for word;
+    ``labels`` adds those of longer notices, found also when changed a little, and
+    ``score`` is the largest share of a notice that is there.
+    """
+    found = licenses.find_notices(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = found.withColumn("named", F.filter("spans", lambda s: s["exact"]))
+    starts = F.transform("named", lambda s: s["first_word"])
+
+    def labels(spans: str) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return named.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("named").alias("base_labels"), labels("spans").alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
