@@ -64,7 +64,8 @@ def cmd_relay(args) -> None:
         spark, stream(spark, args.input, "status_json"), args.output, checkpoint, trigger, model=model, cap=args.cap,
         single_file=args.single_file,
     )
-    relay.run_until_cap(query, limiter)
+    # What has landed is read to its end, since its files may be out of order; a live relay stops at the cap.
+    relay.run_until_cap(query, None if args.once else limiter)
 
 
 def cmd_score_lines(args) -> None:

@@ -18,11 +18,16 @@ SPLIT_SEED = 100
 TRAIN_PERCENT = 85
 
 
-def split_bucket(id_col: ColumnOrName, seed: int = SPLIT_SEED) -> Column:
-    """Bucket 0..99 of an id under the md5 rule."""
+def split_fold(id_col: ColumnOrName, folds: int, seed: int = SPLIT_SEED) -> Column:
+    """Fold 0..folds-1 of an id under the md5 rule."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(id_col).cast("string")))
     head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return (head % 100).cast("int")
+    return (head % folds).cast("int")
+
+
+def split_bucket(id_col: ColumnOrName, seed: int = SPLIT_SEED) -> Column:
+    """Bucket 0..99 of an id under the md5 rule."""
+    return split_fold(id_col, 100, seed)
 
 
 def split_name(id_col: ColumnOrName, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> Column:

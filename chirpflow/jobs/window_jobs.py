@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions.tokens import has_tracked_keyword
 from chirpflow.jobs.corpus_jobs import UNICODE_LOWER_SQL
 from chirpflow.jobs.model_jobs import CLASSIFIER_CTES, STOP_WORDS_SQL, saved_model, scored_texts_sql
+from chirpflow.operators import lateness
 from chirpflow.operators import statuses as status_ops
 from chirpflow.operators import windows as win
 from chirpflow.plans import classifier as clf
@@ -213,3 +214,31 @@ SELECT {WINDOW_COLUMNS_SQL}, sum(tokens) AS tokens, sum(known) AS known,
        CASE WHEN sum(tokens) > 0 THEN sum(known) / sum(tokens) END AS coverage
 FROM x GROUP BY ws
 """
+
+
+# Watermark delays that are compared, in seconds.
+WATERMARK_DELAYS = (0, 10, 60, 300, 600, 1800, 3600)
+
+
+def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``delay_seconds, entries, lost, lost_share``: what each watermark delay would lose of the status stream."""
+    return lateness.watermark_losses(read_table(spark, data_dir, STATUSES), WATERMARK_DELAYS)
+
+
+WATERMARK_LOSSES_SQL = f"""
+WITH newest AS (SELECT received_at, max(max(epoch_us(created_at))) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+                FROM statuses GROUP BY received_at),
+x AS (SELECT {WINDOW_KEYS_SQL.format(ts='created_at')} + 20000000 AS we, m FROM statuses JOIN newest USING (received_at), {TWO_WINDOWS_SQL}),
+d AS (SELECT unnest({list(WATERMARK_DELAYS)}) AS delay_seconds)
+SELECT CAST(delay_seconds AS INTEGER) AS delay_seconds, count(we) AS entries,
+       count(*) FILTER (we + delay_seconds::BIGINT * 1000000 <= m) AS lost, count(*) FILTER (we + delay_seconds::BIGINT * 1000000 <= m) / nullif(count(we), 0) AS lost_share
+FROM d LEFT JOIN x ON true GROUP BY delay_seconds
+"""
+
+# Distinct statuses per window of posting time, with those that came after its end.
+LATE_STATUS_COUNTS_SQL = f"""
+WITH first AS (SELECT status_id, arg_min(created_at, received_at) AS created_at, min(received_at) AS received_at FROM statuses GROUP BY status_id),
+x AS (SELECT {WINDOW_KEYS_SQL.format(ts='created_at')} AS ws, received_at FROM first, {TWO_WINDOWS_SQL})
+SELECT {WINDOW_COLUMNS_SQL}, count(*) AS statuses, count(*) FILTER (epoch_us(received_at) >= ws + 20000000) AS late, max(received_at) AS complete_at
+FROM x GROUP BY ws
+"""

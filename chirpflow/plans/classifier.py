@@ -183,14 +183,15 @@ def _stage(model: PipelineModel, kind: type):
 
 
 def score(model: PipelineModel, df: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
-    """Score a table or stream: adds ``probability`` (array) and ``prediction``.
+    """Score a table or stream: adds ``prediction`` and, for models that have them, ``probability`` (array).
 
     Null text is read as empty, which gets the class priors. When the label
     column is present, ``label`` holds its class index, or null for a label
     the model never saw.
     """
     scored = model.transform(df.withColumn(settings.text_col, F.coalesce(F.col(settings.text_col), F.lit(""))))
-    scored = scored.withColumn("probability", vector_to_array("probability"))
+    if "probability" in scored.columns:
+        scored = scored.withColumn("probability", vector_to_array("probability"))
     if settings.label_col in df.columns:
         n_classes = len(model_labels(model))
         scored = scored.withColumn(INDEX_COL, F.when(F.col(INDEX_COL) < n_classes, F.col(INDEX_COL)))

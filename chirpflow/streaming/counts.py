@@ -11,14 +11,13 @@ the final count of a window is its row from the latest batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.functions.windows import flatten_window, sliding_window
 from chirpflow.operators import windows as win
-from chirpflow.streaming.core import latest_versions, start, write_batch_parquet
+from chirpflow.streaming.core import batch_folder, latest_versions, start, write_batch_parquet
 
 # Lines may arrive this much out of order and still be counted.
 DEFAULT_WATERMARK = "1 minute"
@@ -61,49 +60,63 @@ def start_ranked_words(
     out_dir: str,
     checkpoint: str,
     trigger: dict | None = None,
-    watermark: str = DEFAULT_WATERMARK,
+    watermark: str | None = DEFAULT_WATERMARK,
     top: int | None = None,
     hashtags_only: bool = False,
     echo: bool = True,
 ) -> StreamingQuery:
     """Start ranking words of each window once the window has closed.
 
-    The count aggregation runs in append mode, so a micro-batch receives only
-    windows the watermark has closed, each exactly once with its final counts;
-    the batch ranks them and writes ``ranked/batch_id=N``.
+    Every micro-batch writes the counts it changed to ``updates/batch_id=N``. Of the
+    windows touched since they were last ranked, it ranks those that end before
+    the newest one begins, into ``ranked/batch_id=N``, and leaves the others in
+    ``open/batch_id=N``. A late line thus has its window ranked again, and the
+    newer ranks replace the earlier ones.
     """
-    counts = win.word_counts(lines.withWatermark(ts_col, watermark), ts_col, text_col, hashtags_only)
+    spark = lines.sparkSession
+    counts = win.word_counts(_watermarked(lines, ts_col, watermark), ts_col, text_col, hashtags_only)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        ranked = win.rank_words(batch, top)
+        write_batch_parquet(batch, f"{out_dir}/updates", batch_id)
+        touched = batch.select("window_start", "window_end")
+        if batch_id > 0:
+            touched = touched.union(spark.read.parquet(batch_folder(f"{out_dir}/open", batch_id - 1)))
+        touched = touched.distinct().persist()
+        newest = touched.agg(F.max("window_start")).first()[0]
+        closed = F.col("window_end") <= F.lit(newest)
+        write_batch_parquet(touched.where(~closed), f"{out_dir}/open", batch_id)
+        ranked = win.rank_words(_latest_counts(spark, out_dir, touched.where(closed), batch_id), top)
         write_batch_parquet(ranked, f"{out_dir}/ranked", batch_id)
         if echo:
             ranked.where(F.col("rank") <= 3).orderBy("window_start", "rank").show(10, truncate=False)
+        touched.unpersist()
         batch.unpersist()
 
-    return start(counts, "ranked-window-words", checkpoint, handle, trigger, output_mode="append")
-
-
-def rank_open_windows(
-    spark: SparkSession, lines: DataFrame, ts_col: str, text_col: str, out_dir: str,
-    top: int | None = None, hashtags_only: bool = False,
-) -> DataFrame:
-    """Rank the windows a bounded replay left open, from the replayed rows.
-
-    At the end of a replay the newest windows are still open (no later record
-    moved the watermark past them). Their ranks come from a batch count over
-    the rows of windows not yet written; together with ``ranked/`` this gives
-    every window exactly once.
-    """
-    ranked_root = f"{out_dir}/ranked"
-    counts = win.word_counts(lines, ts_col, text_col, hashtags_only)
-    try:
-        done = spark.read.schema("window_start timestamp").parquet(ranked_root).distinct()
-    except AnalysisException:
-        # The stream never completed a batch, so no window has been ranked yet.
-        return win.rank_words(counts, top)
-    return win.rank_words(counts.join(done, "window_start", "left_anti"), top)
+    return start(counts, "ranked-window-words", checkpoint, handle, trigger, output_mode="update")
+
+
+def _latest_counts(spark: SparkSession, out_dir: str, windows: DataFrame, batch_id: int) -> DataFrame:
+    """The words of the given windows with their counts after batch ``batch_id``."""
+    first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+    updates = spark.read.parquet(f"{out_dir}/updates").where(F.col("batch_id") <= batch_id)
+    # The range lets the scan skip most files of older windows.
+    near = updates.where((F.col("window_start") >= F.lit(first)) & (F.col("window_start") <= F.lit(last)))
+    return latest_versions(near.join(windows.select("window_start"), "window_start", "left_semi"), ["window_start", "window_end", "word"], ["count"])
+
+
+def read_ranked_words(spark: SparkSession, out_dir: str, top: int | None = None) -> DataFrame:
+    """``window_start, window_end, word, count, rank`` of all windows so far, those still open included."""
+    columns = ["window_start", "window_end", "word", "count", "rank"]
+    ranked = spark.read.parquet(f"{out_dir}/ranked")
+    newest = ranked.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    closed = ranked.join(newest, ["window_start", "batch_id"]).select(*columns)
+    still_open = spark.read.parquet(f"{out_dir}/open")
+    last = still_open.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return closed
+    counts = _latest_counts(spark, out_dir, still_open.where(F.col("batch_id") == last), last)
+    return closed.unionByName(win.rank_words(counts, top).select(*columns))
 
 
 def start_record_counts(

@@ -20,13 +20,13 @@ from chirpflow.operators.windows import format_count_message
 from chirpflow.session import work_folder
 from chirpflow.sources.status_json import with_decoded
 from chirpflow.sources.tables import FEED_LINES, STATUS_JSON, STATUSES, read_table, read_table_stream
-from chirpflow.streaming import counts, dedupe, relay, scoring
+from chirpflow.streaming import counts, dedupe, late_counts, relay, scoring
 from chirpflow.streaming.core import REPLAY_TRIGGER, run_replay, start, write_batch_parquet
 
 # Posts the relay forwards before it stops.
 RELAY_CAP = 1999
-# Files that one micro-batch of a replay reads. Jobs whose result depends on the order of arrival
-# (the capped relay, and those that close windows or sessions) take all landed files together.
+# Files that one micro-batch of a replay reads. Redelivery removal, whose sessions depend on the
+# order of arrival, and the preview take all landed files together.
 REPLAY_FILES = 64
 
 
@@ -43,14 +43,14 @@ def relay_tracked_statuses(spark: SparkSession, data_dir: str, files_per_batch:
     return spark.read.parquet(f"{out}/records").select("line_id", "received_at", "user_id", "screen_name", "line")
 
 
-def capped_status_relay(spark: SparkSession, data_dir: str, cap: int = RELAY_CAP) -> DataFrame:
+def capped_status_relay(spark: SparkSession, data_dir: str, cap: int = RELAY_CAP, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Relay only the first ``cap`` tracked posts in arrival order, then stop."""
     out, ckpt = _folders(spark, "capped-relay")
-    query, limiter = relay.start_relay(
-        spark, read_table_stream(spark, data_dir, STATUS_JSON), out, ckpt, REPLAY_TRIGGER, cap=cap
+    query, _ = relay.start_relay(
+        spark, read_table_stream(spark, data_dir, STATUS_JSON, files_per_batch), out, ckpt, REPLAY_TRIGGER, cap=cap
     )
-    relay.run_until_cap(query, limiter)
-    return spark.read.parquet(f"{out}/records").select("line_id", "received_at", "line")
+    run_replay(query)
+    return relay.first_posts(spark.read.parquet(f"{out}/records"), cap).select("line_id", "received_at", "line")
 
 
 def classify_status_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
@@ -85,21 +85,18 @@ def window_word_counts_stream(spark: SparkSession, data_dir: str, files_per_batc
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
 
 
-def ranked_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranked_words_per_window(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """Every word of each 20 s line-stream window ranked by count, then word.
 
     The stream ranks each window in the micro-batch that closes it; the windows
-    still open when the replay ends are ranked from the replayed rows.
+    still open when the replay ends are ranked then.
     """
     out, ckpt = _folders(spark, "ranked-window-words")
     query = counts.start_ranked_words(
-        read_table_stream(spark, data_dir, FEED_LINES), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER
+        read_table_stream(spark, data_dir, FEED_LINES, files_per_batch), "arrived_at", "line", out, ckpt, REPLAY_TRIGGER, watermark=None
     )
     run_replay(query)
-    cols = ["window_start", "window_end", "word", "count", "rank"]
-    closed = spark.read.parquet(f"{out}/ranked").select(*cols)
-    still_open = counts.rank_open_windows(spark, read_table(spark, data_dir, FEED_LINES), "arrived_at", "line", out)
-    return closed.unionByName(still_open.select(*cols))
+    return counts.read_ranked_words(spark, out)
 
 
 def window_record_counts_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
@@ -141,6 +138,26 @@ def dedupe_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return emitted.select(*dedupe.STATUS_COLUMNS).unionByName(rest.select(*dedupe.STATUS_COLUMNS))
 
 
+def late_status_window_counts(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
+    """Distinct statuses per window of posting time, none lost, with those that came late."""
+    out, ckpt = _folders(spark, "late-status-counts")
+    run_replay(late_counts.start_corrected_counts(read_table_stream(spark, data_dir, STATUSES, files_per_batch), out, ckpt, REPLAY_TRIGGER))
+    return late_counts.read_corrected_counts(spark, out)
+
+
+def live_window_counts_with_losses(spark: SparkSession, data_dir: str, delay: str = "60 seconds", batches: int = 8) -> DataFrame:
+    """Deliveries per window of posting time, counted as they come, and those too late to be counted.
+
+    The table is dealt into files by arrival first, one for each micro-batch, as a live stream lands them.
+    """
+    out, ckpt = _folders(spark, "live-status-counts")
+    arrived = read_table(spark, data_dir, STATUSES).select("created_at", "received_at")
+    arrived.repartitionByRange(batches, "received_at").write.parquet(f"{out}/arrived")
+    landed = spark.readStream.schema(arrived.schema).option("maxFilesPerTrigger", 1).parquet(f"{out}/arrived")
+    run_replay(late_counts.start_bounded_counts(landed, out, ckpt, delay, REPLAY_TRIGGER))
+    return late_counts.read_bounded_counts(spark, out)
+
+
 def stream_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten elements of each micro-batch of the windowed line stream, as printed."""
     out, ckpt = _folders(spark, "line-preview")
@@ -189,6 +206,8 @@ __all__ = [
     "capped_status_relay",
     "classify_status_stream",
     "dedupe_status_stream",
+    "late_status_window_counts",
+    "live_window_counts_with_losses",
     "ranked_words_per_window",
     "relay_tracked_statuses",
     "score_feed_line_stream",

@@ -11,8 +11,10 @@ once and persisted, then fans out to:
 
 Every output goes to ``batch_id=N`` folders that a replayed batch overwrites,
 so a restart from the checkpoint neither loses nor repeats a line. With a
-``cap``, at most ``cap`` posts are relayed in arrival order (``received_at``,
-then ``line_id``) and the query is stopped once the cap is reached.
+``cap``, a batch relays only posts that are among the first ``cap`` of all so
+far, in order of arrival (``received_at``, then ``line_id``), and a live query is
+stopped once there are that many. When files come out of order, posts relayed
+earlier may be displaced; ``first_posts`` gives the ones that count.
 """
 
 from __future__ import annotations
@@ -53,21 +55,30 @@ def rejected(decoded: DataFrame) -> DataFrame:
     )
 
 
+def first_posts(posts: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` posts in order of arrival."""
+    return posts.orderBy("received_at", "line_id").limit(cap)
+
+
 class RelayCap:
-    """Counts relayed posts across batches and tells when the cap is reached."""
+    """Lets only the first ``cap`` posts of all batches pass, and tells when there are as many."""
 
     def __init__(self, spark: SparkSession, records_root: str, cap: int):
         self.spark, self.records_root, self.cap = spark, records_root, cap
         self.reached = threading.Event()
 
-    def remaining(self, batch_id: int) -> int:
-        # Posts written by earlier batches; read from the output, so a replayed
-        # batch sees the same count as its first run.
-        if batch_id == 0:
-            return self.cap
+    def relayed(self, before_batch: int) -> DataFrame:
+        """Posts that earlier batches relayed; a replayed batch sees the same ones as its first run."""
         written = self.spark.read.schema(f"{RELAY_SCHEMA}, batch_id int").parquet(self.records_root)
-        done = written.where(F.col("batch_id") < batch_id).count()
-        return max(self.cap - done, 0)
+        return written.where(F.col("batch_id") < before_batch)
+
+    def admitted(self, posts: DataFrame, batch_id: int) -> DataFrame:
+        """Posts of the batch that are among the first ``cap`` so far; at most ``cap`` rows."""
+        first = first_posts(posts, self.cap)
+        if batch_id == 0:
+            return first
+        both = first_posts(self.relayed(batch_id).select(*posts.columns, F.lit(False).alias("new")).unionByName(first.withColumn("new", F.lit(True))), self.cap)
+        return both.where("new").drop("new")
 
 
 def start_relay(
@@ -94,8 +105,7 @@ def start_relay(
         try:
             posts = relayed_posts(batch)
             if limiter is not None:
-                left = limiter.remaining(batch_id)
-                posts = posts.orderBy("received_at", "line_id").limit(left)
+                posts = limiter.admitted(posts, batch_id)
             posts = posts.persist()
             write_batch_parquet(posts, records_root, batch_id)
             posts.select("line").write.mode("overwrite").text(batch_folder(f"{out_dir}/lines", batch_id))
@@ -113,7 +123,7 @@ def start_relay(
                 scored.unpersist()
             elif echo:
                 print(f"Relayed in batch {batch_id}: {posts.count()}")
-            if limiter is not None and limiter.remaining(batch_id + 1) == 0:
+            if limiter is not None and limiter.relayed(batch_id + 1).count() >= cap:
                 limiter.reached.set()
             posts.unpersist()
         finally:

@@ -141,12 +141,10 @@ def test_ranked_words_rank_closed_windows_then_open_ones(spark, sf001, scratch):
     )
     run_replay(q)
     cols = ["window_start", "window_end", "word", "count", "rank"]
-    closed = spark.read.parquet(f"{out}/ranked").select(*cols)
+    assert spark.read.parquet(f"{out}/ranked").count() > 0
     lines = read_table(spark, sf001, "feed_lines")
-    rest = counts.rank_open_windows(spark, lines, "arrived_at", "line", out).select(*cols)
-    assert closed.count() > 0
     batch = win.rank_words(win.word_counts(lines, "arrived_at", "line")).select(*cols)
-    assert _same(closed.unionByName(rest), batch)
+    assert _same(counts.read_ranked_words(spark, out), batch)
 
 
 def test_word_counts_survive_an_empty_batch_and_a_late_line(spark, sf001, scratch):
