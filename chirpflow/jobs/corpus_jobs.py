@@ -220,3 +220,23 @@ FILTERED_TOKENS_SQL = DISTINCT_TEXT_TOKENS_CTE + """,
 f AS (SELECT SentimentText, list_filter(words, lambda x: lower(x) NOT IN ('http', 'https', 'amp', 'rt', 't', 'c', 'the')) AS filtered FROM tok)
 SELECT SentimentText, CAST(generate_subscripts(filtered, 1) - 1 AS INTEGER) AS position, unnest(filtered) AS token FROM f
 """
+
+
+def airline_sentiment_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``airline, day, posts, negative, neutral, positive, top_reason`` from the raw export."""
+    return corpus_ops.sentiment_per_day(read_table(spark, data_dir, LABELLED_POSTS))
+
+
+AIRLINE_SENTIMENT_SQL = """
+WITH p AS (
+  SELECT *, CAST(CASE WHEN regexp_full_match(tweet_created, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} [+-]\\d{4}') THEN try_strptime(tweet_created[:19], '%Y-%m-%d %H:%M:%S')
+                      WHEN regexp_full_match(tweet_created, '\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}') THEN try_strptime(tweet_created, '%d/%m/%Y %H:%M') END AS DATE) AS day
+  FROM labelled_posts),
+r AS (
+  SELECT airline, day, negativereason FROM p WHERE airline_sentiment = 'negative' AND negativereason IS NOT NULL GROUP BY airline, day, negativereason
+  QUALIFY row_number() OVER (PARTITION BY airline, day ORDER BY count(DISTINCT tweet_id) DESC, negativereason) = 1)
+SELECT p.airline, p.day, count(DISTINCT tweet_id) AS posts, count(DISTINCT tweet_id) FILTER (airline_sentiment = 'negative') AS negative,
+       count(DISTINCT tweet_id) FILTER (airline_sentiment = 'neutral') AS neutral, count(DISTINCT tweet_id) FILTER (airline_sentiment = 'positive') AS positive,
+       any_value(r.negativereason) AS top_reason
+FROM p LEFT JOIN r ON r.airline = p.airline AND r.day IS NOT DISTINCT FROM p.day GROUP BY p.airline, p.day
+"""

@@ -218,3 +218,8 @@ EXPORTED_PREDICTIONS_SQL = scored_texts_sql(
 SELECT t.txt AS SentimentText, s.prediction FROM texts t JOIN tscored s USING (k)
 """,
 )
+
+
+def copied_status_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts that two or more statuses share once cleaned, with their statuses and authors."""
+    return status_ops.copied_texts(_first(spark, data_dir, (*TEXT_FIELDS, "created_at", "user")))

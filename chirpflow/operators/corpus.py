@@ -139,3 +139,35 @@ def validate_raw_export(raw: DataFrame) -> DataFrame:
         F.col("conflicting_ids").cast("bigint").alias("conflicting_ids"),
         F.coalesce(F.col("texts_with_breaks").cast("bigint"), zero).alias("texts_with_breaks"),
     )
+
+
+# Written times of the export, and the patterns that read them strictly.
+_WRITTEN_TIMES = (
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} [+-]\d{4}\z", 19, "yyyy-MM-dd HH:mm:ss"),
+    (r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z", 16, "dd/MM/yyyy HH:mm"),
+)
+
+
+def written_day(created: Column) -> Column:
+    """The date as written in ``YYYY-MM-DD hh:mm:ss -0800`` or ``DD/MM/YYYY hh:mm``; null for other forms and impossible times."""
+    times = [F.when(created.rlike(form), F.try_to_timestamp(F.substring(created, 1, length), F.lit(pattern))) for form, length, pattern in _WRITTEN_TIMES]
+    return F.coalesce(*times).cast("date")
+
+
+def sentiment_per_day(posts: DataFrame) -> DataFrame:
+    """``airline, day, posts, negative, neutral, positive, top_reason`` over distinct posts.
+
+    A post with two labels counts under both. ``top_reason`` is the reason that
+    most negative posts of the group name, the first in order of equals.
+    """
+    day = posts.select("airline", written_day(F.col("tweet_created")).alias("day"), "tweet_id", "airline_sentiment", "negativereason")
+    group = ["airline", "day"]
+    # Copies of a post combine first, so counting needs no sets of ids.
+    marks = [F.max(F.coalesce((F.col("airline_sentiment") == label).cast("int"), F.lit(0))).alias(label) for label in KNOWN_LABELS]
+    counts = day.groupBy(*group, "tweet_id").agg(*marks).groupBy(*group).agg(F.count("tweet_id").alias("posts"), *[F.sum(label).alias(label) for label in KNOWN_LABELS])
+    named = day.where((F.col("airline_sentiment") == "negative") & F.col("negativereason").isNotNull()).select(*group, "tweet_id", "negativereason").distinct()
+    reasons = named.groupBy(*group, "negativereason").agg(F.count("tweet_id").alias("n"))
+    top = reasons.groupBy(*group).agg(F.min(F.struct(-F.col("n"), "negativereason"))["negativereason"].alias("top_reason"))
+    top = top.withColumnsRenamed({"airline": "of_airline", "day": "of_day"})
+    same = F.col("airline").eqNullSafe(F.col("of_airline")) & F.col("day").eqNullSafe(F.col("of_day"))
+    return counts.join(top, same, "left").select(*group, "posts", *KNOWN_LABELS, "top_reason")

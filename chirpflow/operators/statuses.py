@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpflow.functions.text import replace_line_breaks_and_tabs, replace_newlines_and_tabs
+from chirpflow.functions.text import (
+    remove_http_urls,
+    replace_line_breaks_and_tabs,
+    replace_newlines_and_tabs,
+    squeeze_repeated_characters,
+    squeeze_repeated_groups,
+)
 from chirpflow.functions.tokens import has_tracked_keyword
 from chirpflow.sources.tables import STATUSES_SCHEMA
 
@@ -106,3 +112,19 @@ def top_authors(first: DataFrame, n: int = 20) -> DataFrame:
     return ranked.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "screen_name", "posts"
     )
+
+
+def copied_texts(first: DataFrame) -> DataFrame:
+    """``cleaned, statuses, authors, first_created_at, last_created_at`` of texts that several statuses share.
+
+    Links, line breaks and stretched letters are cleaned away before texts are
+    compared. An author's statuses combine first, so a text that everyone copies
+    is counted from partial counts, without a set of its authors.
+    """
+    cleaned = squeeze_repeated_groups(squeeze_repeated_characters(replace_line_breaks_and_tabs(remove_http_urls(full_text()))))
+    times = [F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at")]
+    by_author = first.groupBy(cleaned.alias("cleaned"), F.col("user.id").alias("author")).agg(F.count(F.lit(1)).alias("statuses"), *times)
+    texts = by_author.groupBy("cleaned").agg(
+        F.sum("statuses").alias("statuses"), F.count("author").alias("authors"), F.min("first_created_at").alias("first_created_at"), F.max("last_created_at").alias("last_created_at")
+    )
+    return texts.where("statuses >= 2")

@@ -134,10 +134,11 @@ def fit_classifier(train: DataFrame, settings: ClassifierSettings = ClassifierSe
     Rows with a null label are left out of the fit; null text is read as empty.
     """
     labelled = train.where(F.col(settings.label_col).isNotNull())
-    tokens = tokenize(labelled, settings)
+    # Kept for the vocabulary, the class order and the fit, so that the corpus is read once.
+    tokens = tokenize(labelled, settings).select(settings.label_col, FILTERED_COL).persist()
 
     terms = [r["term"] for r in vocabulary(tokens, settings).orderBy("term_index").collect()]
-    labels = [r["label"] for r in label_index(labelled, settings).orderBy("label_index").collect()]
+    labels = [r["label"] for r in label_index(tokens, settings).orderBy("label_index").collect()]
     if not terms:
         raise ValueError("the training rows give an empty vocabulary; lower min_df or add data")
     if not labels:
@@ -149,6 +150,7 @@ def fit_classifier(train: DataFrame, settings: ClassifierSettings = ClassifierSe
     bayes = NaiveBayes(
         featuresCol=FEATURES_COL, labelCol=INDEX_COL, smoothing=settings.smoothing, modelType="multinomial"
     ).fit(featurized)
+    tokens.unpersist()
     return PipelineModel(stages=[*token_stages(settings), vectorizer, indexer, bayes])
 
 

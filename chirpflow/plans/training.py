@@ -106,19 +106,14 @@ def train_and_evaluate(
         corpus_ops.most_repeated_texts(corpus, 20).show(truncate=False)
     held = fit_held_out(corpus, settings)
     clf.save_model(held.model, model_path)
-    scored = held.scored_test()
+    scored = held.scored_test().select("ItemID", clf.TEXT_COL, clf.LABEL_COL, clf.INDEX_COL, "probability", "prediction").persist()
     if show:
         top_predictions(scored).show(20, truncate=30)
-    vocab_size = len(clf.model_vocabulary(held.model))
-    class_count = len(clf.model_labels(held.model))
-    train_rows = held.train.count()
-    out = accuracy(scored).select(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        F.col("test_rows").cast("bigint"),
-        F.lit(vocab_size).cast("int").alias("vocabulary_size"),
-        F.lit(class_count).cast("int").alias("class_count"),
-        "accuracy",
-    )
+    quality = accuracy(scored).first()
+    scored.unpersist()
+    row = held.train.count(), quality["test_rows"], len(clf.model_vocabulary(held.model)), len(clf.model_labels(held.model)), quality["accuracy"]
+    schema = "train_rows bigint, test_rows bigint, vocabulary_size int, class_count int, accuracy double"
+    out = spark.createDataFrame([row], schema)
     if show:
         out.show(truncate=False)
     return out

@@ -3,9 +3,9 @@
 A line is a status when its value parses as a JSON object with a string field
 ``text``. Other lines -- empty lines, rate-limit and deletion notices, messages
 cut off in transit -- are quarantined with a reason instead of failing the job.
-A message is parsed once, strictly, and its fields are read with a declared
+Of a key that an object repeats, the last value counts. A message is parsed once, strictly, and its fields are read with a declared
 schema, so decoding runs row by row inside the JVM on batch and streaming input
-alike. A field of another type than declared reads as null.
+alike. An id that isn't a 64-bit integer reads as null.
 """
 
 from __future__ import annotations
@@ -66,8 +66,8 @@ def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
     A line is a status when it is a JSON object whose ``text`` field is a JSON
     string. Rejects are ``empty`` (blank), ``invalid_json`` or ``not_status``
     (valid JSON of another shape, such as rate-limit and deletion notices).
-    An object that repeats a key is ambiguous and counts as invalid.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     # The parser ignores what follows the first value. In an array that ends with a mark,
     # a line that holds more or less than one value moves the mark from its place.
@@ -84,6 +84,10 @@ def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .otherwise(F.lit(REJECT_NOT_STATUS))
     )
     msg = F.try_variant_get("_parsed", "$[0]", STATUS_MESSAGE_SCHEMA.simpleString())
+    # Reading alone would turn 1.5 and "1" into 1.
+    for field in ("id", "user.id"):
+        whole = F.schema_of_variant(part(f"$[0].{field}")) == "BIGINT"
+        msg = msg.withField(field, F.when(whole, F.try_variant_get("_parsed", f"$[0].{field}", "bigint")))
     return out.withColumn("msg", msg).withColumn("kind", kind).drop("_parsed")
 
 

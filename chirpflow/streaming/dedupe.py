@@ -1,20 +1,16 @@
 """Drop redelivered statuses from a status stream, keeping each first delivery.
 
-Deliveries of one status arrive within a few minutes of each other, so they
-form one event-time session per ``status_id`` on ``received_at``. A session
-window aggregation keeps ``min_by(row, received_at)`` -- exactly the earliest
-delivery, whatever the order rows have inside a micro-batch -- and in append
-mode emits it once, when the watermark closes the session. State holds only
-open sessions, so it stays bounded on an endless stream.
-
-A bounded replay ends with the newest sessions still open. ``flush_open``
-completes the result with one batch aggregation over the statuses the stream
-has not emitted (an anti-join on ``status_id``, then the same ``min_by``).
+A micro-batch keeps the earliest delivery it has of each status, and writes it
+unless the statuses written before hold one as early. However late a copy comes,
+it is thus dropped, and an earlier delivery that comes later replaces the one
+written. Status ids grow with time and every file is sorted by them, so the look
+back reads only files of about the batch's own time, and no state is kept in
+memory however long the stream runs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,38 +18,42 @@ from chirpflow.sources.tables import STATUSES_SCHEMA
 from chirpflow.streaming.core import start, write_batch_parquet
 
 STATUS_COLUMNS = [f.name for f in STATUSES_SCHEMA.fields]
-# Redeliveries come at most a few minutes after the first copy.
-REDELIVERY_GAP = "5 minutes"
-DEFAULT_WATERMARK = "5 minutes"
-
-
-def _earliest() -> F.Column:
-    return F.min_by(F.struct(*[F.col(c) for c in STATUS_COLUMNS]), F.col("received_at")).alias("first")
-
-
-def start_dedupe(
-    statuses: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    gap: str = REDELIVERY_GAP,
-    watermark: str = DEFAULT_WATERMARK,
-) -> StreamingQuery:
-    """Start deduplicating a status stream into ``out_dir/first``."""
-    sessions = (
-        statuses.withWatermark("received_at", watermark)
-        .groupBy("status_id", F.session_window("received_at", gap).alias("session"))
-        .agg(_earliest())
-        .select("first.*")
-    )
+
+
+def earliest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each status's row with the smallest ``received_at``; of copies any one."""
+    return rows.groupBy("status_id").agg(F.min_by(F.struct(*columns), "received_at").alias("first")).select("first.*")
+
+
+def written_near(spark: SparkSession, root: str, schema: str, batch_id: int, new: DataFrame) -> DataFrame:
+    """What batches before ``batch_id`` wrote to ``root`` about statuses within the range of ids of ``new``."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    least, most = new.agg(F.min("status_id"), F.max("status_id")).first()
+    written = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
+    return written.where((F.col("batch_id") < batch_id) & F.col("status_id").between(least, most)).drop("batch_id")
+
+
+def write_sorted(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write a batch's rows sorted by status, so that later batches can skip files."""
+    write_batch_parquet(rows.repartitionByRange("status_id").sortWithinPartitions("status_id"), root, batch_id)
+
+
+def start_dedupe(statuses: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start deduplicating a status stream into ``out_dir/first``; ``read_first`` reads the result."""
+    spark, root = statuses.sparkSession, f"{out_dir}/first"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_parquet(batch, f"{out_dir}/first", batch_id)
+        new = earliest(batch, STATUS_COLUMNS).persist()
+        before = written_near(spark, root, "status_id bigint, received_at timestamp", batch_id, new)
+        before = before.groupBy("status_id").agg(F.min("received_at").alias("before"))
+        known = new.join(before, "status_id", "left")
+        write_sorted(known.where(F.col("before").isNull() | (F.col("received_at") < F.col("before"))).select(*STATUS_COLUMNS), root, batch_id)
+        new.unpersist()
 
-    return start(sessions, "status-dedupe", checkpoint, handle, trigger, output_mode="append")
+    return start(statuses, "status-dedupe", checkpoint, handle, trigger)
 
 
-def flush_open(statuses: DataFrame, emitted: DataFrame) -> DataFrame:
-    """First deliveries of statuses the stream has not emitted yet."""
-    pending = statuses.join(emitted.select("status_id").distinct(), "status_id", "left_anti")
-    return pending.groupBy("status_id").agg(_earliest()).select("first.*")
+def read_first(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per status: its first delivery so far."""
+    return earliest(spark.read.schema(STATUSES_SCHEMA).parquet(f"{out_dir}/first"), STATUS_COLUMNS)

@@ -25,8 +25,7 @@ from chirpflow.streaming.core import REPLAY_TRIGGER, run_replay, start, write_ba
 
 # Posts the relay forwards before it stops.
 RELAY_CAP = 1999
-# Files that one micro-batch of a replay reads. Redelivery removal, whose sessions depend on the
-# order of arrival, and the preview take all landed files together.
+# Files that one micro-batch of a replay reads.
 REPLAY_FILES = 64
 
 
@@ -128,14 +127,11 @@ def tracked_word_counts_stream(spark: SparkSession, data_dir: str, files_per_bat
     return counts.read_final(spark, out, ["window_start", "window_end", "word"], ["count"])
 
 
-def dedupe_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_status_stream(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:
     """First delivery of every status from the status stream."""
     out, ckpt = _folders(spark, "status-dedupe")
-    query = dedupe.start_dedupe(read_table_stream(spark, data_dir, STATUSES), out, ckpt, REPLAY_TRIGGER)
-    run_replay(query)
-    emitted = spark.read.schema(read_table(spark, data_dir, STATUSES).schema).parquet(f"{out}/first")
-    rest = dedupe.flush_open(read_table(spark, data_dir, STATUSES), emitted)
-    return emitted.select(*dedupe.STATUS_COLUMNS).unionByName(rest.select(*dedupe.STATUS_COLUMNS))
+    run_replay(dedupe.start_dedupe(read_table_stream(spark, data_dir, STATUSES, files_per_batch), out, ckpt, REPLAY_TRIGGER))
+    return dedupe.read_first(spark, out)
 
 
 def late_status_window_counts(spark: SparkSession, data_dir: str, files_per_batch: int = REPLAY_FILES) -> DataFrame:

@@ -21,29 +21,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.functions.windows import flatten_window, sliding_window
 from chirpflow.streaming.core import batch_folder, latest_versions, start, write_batch_parquet
+from chirpflow.streaming.dedupe import write_sorted, written_near
 
-_FIRST = "status_id bigint, created_at timestamp, received_at timestamp, batch_id bigint"
-_SPAN = "first_received timestamp, last_received timestamp, latest timestamp, batch_id bigint"
+_FIRST = "status_id bigint, created_at timestamp, received_at timestamp"
+_SPAN = "first_received timestamp, last_received timestamp, latest timestamp"
 _COUNTS = ["statuses", "late", "complete_at"]
 
 
-def _earlier(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
-    """What the batches before ``batch_id`` wrote to ``folder``."""
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).where(F.col("batch_id") < batch_id)
-
-
 def _corrections(new: DataFrame, first_root: str, batch_id: int) -> DataFrame:
     """Of the batch's statuses, ``status_id, new``, those it brings first, and those it moves to another posting time.
 
     The latter keep their old ``created_at`` and have a null ``received_at``.
     """
-    spark = new.sparkSession
-    least, most = new.agg(F.min("status_id"), F.max("status_id")).first()
-    # Ids grow with time, so the known statuses that matter lie in few files.
-    near = _earlier(spark, first_root, _FIRST, batch_id).where(F.col("received_at").isNotNull() & F.col("status_id").between(least, most))
-    known = near.groupBy("status_id").agg(F.min_by(F.struct("created_at", "received_at"), "received_at").alias("old"))
+    near = written_near(new.sparkSession, first_root, _FIRST, batch_id, new)
+    known = near.where("received_at is not null").groupBy("status_id").agg(F.min_by(F.struct("created_at", "received_at"), "received_at").alias("old"))
     both = new.join(known, "status_id", "left").where(F.col("old").isNull() | (F.col("new.received_at") < F.col("old.received_at")))
     gone = F.when(F.col("old.created_at") != F.col("new.created_at"), F.struct("old.created_at", F.lit(None).cast("timestamp").alias("received_at")))
     changes = F.explode(F.array_compact(F.array("new", gone))).alias("row")
@@ -52,10 +43,10 @@ def _corrections(new: DataFrame, first_root: str, batch_id: int) -> DataFrame:
 
 def _recount(spark: SparkSession, first_root: str, batch_id: int, length: str, slide: str) -> DataFrame:
     """The windows that the batch's corrections touch, counted anew from all first deliveries."""
-    corrected = spark.read.schema(_FIRST.replace(", batch_id bigint", "")).parquet(batch_folder(first_root, batch_id))
+    corrected = spark.read.schema(_FIRST).parquet(batch_folder(first_root, batch_id))
     touched = corrected.select(sliding_window("created_at", length, slide).alias("window")).distinct()
     start_at, end_at = touched.agg(F.min("window.start"), F.max("window.end")).first()
-    every = spark.read.schema(_FIRST).parquet(first_root)
+    every = spark.read.schema(f"{_FIRST}, batch_id bigint").parquet(first_root)
     every = every.where((F.col("batch_id") <= batch_id) & (F.col("created_at") >= F.lit(start_at)) & (F.col("created_at") < F.lit(end_at)))
     # The latest word on a status at one posting time holds.
     current = every.groupBy("status_id", "created_at").agg(F.max_by("received_at", "batch_id").alias("received_at"))
@@ -78,8 +69,7 @@ def start_corrected_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy("status_id").agg(F.min_by(F.struct("created_at", "received_at"), "received_at").alias("new")).persist()
-        corrections = _corrections(new, first_root, batch_id).repartitionByRange("status_id").sortWithinPartitions("status_id")
-        write_batch_parquet(corrections, first_root, batch_id)
+        write_sorted(_corrections(new, first_root, batch_id), first_root, batch_id)
         new.unpersist()
         write_batch_parquet(_recount(spark, first_root, batch_id, length, slide), f"{out_dir}/updates", batch_id)
 
@@ -111,7 +101,8 @@ def start_bounded_counts(
         span = batch.agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"), F.max("created_at").alias("latest"))
         write_batch_parquet(span, f"{out_dir}/spans", batch_id)
         began = spark.read.parquet(batch_folder(f"{out_dir}/spans", batch_id)).first()["first_received"]
-        before = _earlier(spark, f"{out_dir}/spans", _SPAN, batch_id).where(F.col("last_received") <= F.lit(began))
+        spans = spark.read.schema(f"{_SPAN}, batch_id bigint").parquet(f"{out_dir}/spans")
+        before = spans.where((F.col("batch_id") < batch_id) & (F.col("last_received") <= F.lit(began)))
         limit = before.agg((F.max("latest") - F.expr(f"INTERVAL {delay}")).alias("limit")).first()["limit"]
         too_late = F.coalesce(F.col("window.end") <= F.lit(limit), F.lit(False))
         entries = batch.groupBy(sliding_window("created_at").alias("window")).agg(F.count(F.lit(1)).alias("entries"))

@@ -146,8 +146,9 @@ def test_status_lines_by_their_json_alone(spark):
     statuses = [
         '\n\t{"text": "a"}', '{"text": "a", "id": "x"}', '{"text": "a", "truncated": "maybe"}', '{"text": "5", "user": {"id": [1]}}',
         '{"text": "a", "extended_tweet": 3}', '{"text": "a", "id": 9007199254740993, "user": {"id": 1712345678901234567}} \n',
+        '{"text": "a", "x": {"k": 1, "k": 2}, "id": 1.5, "user": {"id": "77"}}', '{"text": "a", "text": "5", "id": 7, "id": 8}',
     ]
-    invalid = ["{'text': 'a'}", '{"text": "a"} {"text": "b"}', '{"text": "a"}, {"text": "b"}', '{"text": "a"},', '{"text": "a"}]', '{"text": "a', '{"text": "a", "text": "b"}']
+    invalid = ["{'text': 'a'}", '{"text": "a"} {"text": "b"}', '{"text": "a"}, {"text": "b"}', '{"text": "a"},', '{"text": "a"}]', '{"text": "a']
     other = ['{"text": 5}', '{"text": null}', '[{"text": "a"}]', '"text"', "null", '{"limit": {"text": "a"}}', "{}"]
     expected = dict.fromkeys(statuses, "status") | dict.fromkeys(invalid, "invalid_json") | dict.fromkeys(other, "not_status") | {" \n": "empty", "": "empty", None: "empty"}
     found = with_decoded(spark.createDataFrame([(value,) for value in expected], "value string")).collect()
@@ -156,3 +157,5 @@ def test_status_lines_by_their_json_alone(spark):
     assert all(read[value].text in ("a", "5") for value in statuses)
     assert read[statuses[1]].id is None
     assert (read[statuses[5]].id, read[statuses[5]].user.id) == (9007199254740993, 1712345678901234567)
+    assert (read[statuses[6]].id, read[statuses[6]].user.id) == (None, None)
+    assert (read[statuses[7]].text, read[statuses[7]].id) == ("5", 8)

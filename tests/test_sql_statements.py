@@ -10,6 +10,7 @@ import pytest
 from chirpflow.jobs import corpus_jobs as C
 from chirpflow.jobs import line_jobs as L
 from chirpflow.jobs import model_jobs as M
+from chirpflow.jobs import selection_jobs as X
 from chirpflow.jobs import status_jobs as S
 from chirpflow.jobs import window_jobs as W
 from chirpflow.streaming import jobs as ST
@@ -71,6 +72,11 @@ CASES = [
     (ST.window_word_counts_stream, W.WINDOW_WORD_COUNTS_SQL),
     (ST.ranked_words_per_window, W.RANKED_WORDS_SQL),
     (ST.window_record_counts_stream, W.WINDOW_RECORD_COUNTS_SQL),
+    (C.airline_sentiment_per_day, C.AIRLINE_SENTIMENT_SQL),
+    (W.watermark_delay_losses, W.WATERMARK_LOSSES_SQL),
+    (ST.late_status_window_counts, W.LATE_STATUS_COUNTS_SQL),
+    (X.cross_validate_smoothing, X.CROSS_VALIDATION_SQL),
+    (X.refit_on_all_labels, X.CHANGED_LABELS_SQL),
 ]
 
 TABLES = ("labelled_posts", "statuses", "status_json", "feed_lines")
@@ -155,6 +161,11 @@ ODD_CASES = [
     (W.vocabulary_coverage_per_window, W.VOCABULARY_COVERAGE_SQL),
     (ST.ranked_words_per_window, W.RANKED_WORDS_SQL),
     (ST.classify_status_stream, ST.CLASSIFIED_STATUS_LINES_SQL),
+    (C.airline_sentiment_per_day, C.AIRLINE_SENTIMENT_SQL),
+    (W.watermark_delay_losses, W.WATERMARK_LOSSES_SQL),
+    (ST.late_status_window_counts, W.LATE_STATUS_COUNTS_SQL),
+    (X.cross_validate_smoothing, X.CROSS_VALIDATION_SQL),
+    (X.refit_on_all_labels, X.CHANGED_LABELS_SQL),
 ]
 
 

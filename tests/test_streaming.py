@@ -102,12 +102,8 @@ def test_dedupe_stream_keeps_first_delivery(spark, sf001, scratch):
     q = dedupe.start_dedupe(read_table_stream(spark, landing, "statuses", 1), out, f"{out}/_checkpoint", REPLAY_TRIGGER)
     run_replay(q)
     statuses = read_table(spark, sf001, "statuses")
-    emitted = spark.read.schema(statuses.schema).parquet(f"{out}/first").select(*dedupe.STATUS_COLUMNS)
-    result = emitted.unionByName(dedupe.flush_open(statuses, emitted))
-    assert result.count() == statuses.select("status_id").distinct().count()
     first = status_ops.first_deliveries(statuses).select(*dedupe.STATUS_COLUMNS)
-    assert _same(result.select(*dedupe.STATUS_COLUMNS), first)
-    assert emitted.count() > 0
+    assert _same(dedupe.read_first(spark, out), first)
 
 
 def test_line_scoring_stream_equals_batch(spark, sf0001, scratch):
@@ -184,12 +180,10 @@ def test_dedupe_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
     _land(sf001, "statuses", "received_at", landing, range(PARTS, PARTS + 1))
     q = dedupe.start_dedupe(read_table_stream(spark, landing, "statuses", 1), out, ckpt, REPLAY_TRIGGER)
     run_replay(q)
-    statuses = read_table(spark, sf001, "statuses")
-    emitted = spark.read.schema(statuses.schema).parquet(f"{out}/first").select(*dedupe.STATUS_COLUMNS)
-    assert emitted.count() == emitted.select("status_id").distinct().count()
-    result = emitted.unionByName(dedupe.flush_open(statuses, emitted).select(*dedupe.STATUS_COLUMNS))
-    first = status_ops.first_deliveries(statuses).select(*dedupe.STATUS_COLUMNS)
-    assert _same(result, first)
+    # Files came in order, so nothing was written twice, and copies of earlier statuses were dropped.
+    assert spark.read.parquet(f"{out}/first").count() == dedupe.read_first(spark, out).count()
+    first = status_ops.first_deliveries(read_table(spark, sf001, "statuses")).select(*dedupe.STATUS_COLUMNS)
+    assert _same(dedupe.read_first(spark, out), first)
 
 
 @pytest.mark.parametrize(
