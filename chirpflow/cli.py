@@ -6,7 +6,10 @@
     python -m chirpflow.cli score-lines   --input LANDING --model MODEL --output OUT [--once]
     python -m chirpflow.cli word-counts   --input LANDING --output OUT [--once]
     python -m chirpflow.cli record-counts --input LANDING --output OUT [--once]
+    python -m chirpflow.cli tune     --corpus-csv PREPARED_DIR --model-dir MODEL
     python -m chirpflow.cli dedupe        --input LANDING --output OUT [--once]
+    python -m chirpflow.cli late-counts   --input LANDING --output OUT [--once]
+    python -m chirpflow.cli live-counts   --input LANDING --output OUT [--delay "1 minute"] [--once]
     python -m chirpflow.cli ranked-words  --input LANDING --output OUT [--hashtags] [--top 10] [--once]
     python -m chirpflow.cli preview       --input LANDING --output OUT [--once]
     python -m chirpflow.cli report NAME --data-dir DATA [--rows 20]
@@ -14,7 +17,8 @@
 Streaming commands read a landing folder, keep their checkpoint in
 ``OUT/_checkpoint`` (so a restarted command resumes where it stopped) and run a
 micro-batch every 10 seconds until stopped; ``--once`` processes what is
-present and exits. A saved model is loaded once when the stream starts.
+present and exits. Counts take ``--delay``, how late a row may come, and print the
+number of rows that came later. A saved model is loaded once when the stream starts.
 """
 
 from __future__ import annotations
@@ -35,9 +39,9 @@ def _streaming(args, name: str):
 
 
 def _wait(query) -> None:
-    from chirpflow.streaming.core import run_replay
+    from chirpflow.streaming.core import run_reporting
 
-    run_replay(query)
+    run_reporting(query)
 
 
 def cmd_prepare(args) -> None:
@@ -54,6 +58,14 @@ def cmd_train(args) -> None:
     train_main(["--data-dir", args.data_dir, "--model-dir", args.model_dir])
 
 
+def cmd_tune(args) -> None:
+    from chirpflow.jobs.selection_jobs import choose_smoothing
+    from chirpflow.sources import corpus_csv
+
+    spark = build_session("chirpflow-tune")
+    choose_smoothing(corpus_csv.read_prepared_corpus(spark, args.corpus_csv), args.model_dir).show()
+
+
 def cmd_relay(args) -> None:
     from chirpflow.plans.classifier import load_model
     from chirpflow.streaming import relay
@@ -82,14 +94,14 @@ def cmd_word_counts(args) -> None:
     from chirpflow.streaming import counts
 
     spark, trigger, checkpoint, stream = _streaming(args, "word-counts")
-    _wait(counts.start_word_counts(stream(spark, args.input, "feed_lines"), "arrived_at", "line", args.output, checkpoint, trigger))
+    _wait(counts.start_word_counts(stream(spark, args.input, "feed_lines"), "arrived_at", "line", args.output, checkpoint, trigger, args.delay))
 
 
 def cmd_record_counts(args) -> None:
     from chirpflow.streaming import counts
 
     spark, trigger, checkpoint, stream = _streaming(args, "record-counts")
-    _wait(counts.start_record_counts(stream(spark, args.input, "feed_lines"), "arrived_at", args.output, checkpoint, trigger))
+    _wait(counts.start_record_counts(stream(spark, args.input, "feed_lines"), "arrived_at", args.output, checkpoint, trigger, args.delay))
 
 
 def cmd_dedupe(args) -> None:
@@ -99,13 +111,27 @@ def cmd_dedupe(args) -> None:
     _wait(dedupe.start_dedupe(stream(spark, args.input, "statuses"), args.output, checkpoint, trigger))
 
 
+def cmd_late_counts(args) -> None:
+    from chirpflow.streaming import late_counts
+
+    spark, trigger, checkpoint, stream = _streaming(args, "late-counts")
+    _wait(late_counts.start_corrected_counts(stream(spark, args.input, "statuses"), args.output, checkpoint, trigger))
+
+
+def cmd_live_counts(args) -> None:
+    from chirpflow.streaming import late_counts
+
+    spark, trigger, checkpoint, stream = _streaming(args, "live-counts")
+    _wait(late_counts.start_bounded_counts(stream(spark, args.input, "statuses"), args.output, checkpoint, args.delay, trigger))
+
+
 def cmd_ranked_words(args) -> None:
     from chirpflow.streaming import counts
 
     spark, trigger, checkpoint, stream = _streaming(args, "ranked-words")
     query = counts.start_ranked_words(
         stream(spark, args.input, "feed_lines"), "arrived_at", "line", args.output, checkpoint, trigger,
-        top=args.top, hashtags_only=args.hashtags,
+        args.delay, top=args.top, hashtags_only=args.hashtags,
     )
     _wait(query)
 
@@ -118,10 +144,10 @@ def cmd_preview(args) -> None:
 
 
 def cmd_report(args) -> None:
-    from chirpflow.jobs import corpus_jobs, line_jobs, model_jobs, status_jobs, window_jobs
+    from chirpflow.jobs import corpus_jobs, line_jobs, model_jobs, review_jobs, selection_jobs, status_jobs, window_jobs
 
     spark = build_session(f"chirpflow-{args.name}")
-    for module in (corpus_jobs, model_jobs, status_jobs, line_jobs, window_jobs):
+    for module in (corpus_jobs, model_jobs, status_jobs, line_jobs, window_jobs, selection_jobs, review_jobs):
         job = getattr(module, args.name, None)
         if callable(job):
             job(spark, args.data_dir).show(args.rows, truncate=False)
@@ -143,12 +169,19 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model-dir", required=True)
     p.set_defaults(func=cmd_train)
 
+    p = sub.add_parser("tune", help="choose the smoothing by cross-validation and save the model fitted with it")
+    p.add_argument("--corpus-csv", required=True, help="prepared corpus")
+    p.add_argument("--model-dir", required=True)
+    p.set_defaults(func=cmd_tune)
+
     for name, func, needs_model in (
         ("relay", cmd_relay, False),
         ("score-lines", cmd_score_lines, True),
         ("word-counts", cmd_word_counts, False),
         ("record-counts", cmd_record_counts, False),
         ("dedupe", cmd_dedupe, False),
+        ("late-counts", cmd_late_counts, False),
+        ("live-counts", cmd_live_counts, False),
         ("ranked-words", cmd_ranked_words, False),
         ("preview", cmd_preview, False),
     ):
@@ -161,6 +194,8 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--cap", type=int, default=None, help="stop after relaying this many posts")
         elif needs_model:
             p.add_argument("--model", required=True, help="saved classifier folder")
+        if name in ("word-counts", "record-counts", "ranked-words", "live-counts"):
+            p.add_argument("--delay", default="1 minute", help="how late a row may come and still be counted")
         if name == "ranked-words":
             p.add_argument("--hashtags", action="store_true", help="rank only words starting with #")
             p.add_argument("--top", type=int, default=None, help="keep this many ranks per window")

@@ -68,6 +68,26 @@ def start(
     return writer.trigger(**(trigger or LIVE_TRIGGER)).start()
 
 
+def dropped_rows(query: StreamingQuery, after_batch: int = -1) -> dict[int, int]:
+    """Rows that the watermark made each recent batch after ``after_batch`` drop, as Spark reports them."""
+    return {
+        p["batchId"]: sum(state["numRowsDroppedByWatermark"] for state in p["stateOperators"])
+        for p in query.recentProgress if p["batchId"] > after_batch
+    }
+
+
+def run_reporting(query: StreamingQuery, poll_seconds: float = 10.0) -> StreamingQuery:
+    """Wait for a stream to end, and print the rows that each batch dropped as too late."""
+    last, running = -1, True
+    while running:
+        running = not query.awaitTermination(poll_seconds)
+        for batch, dropped in dropped_rows(query, last).items():
+            last = batch
+            if dropped:
+                print(f"Dropped as too late in batch {batch}: {dropped}")
+    return run_replay(query)
+
+
 def run_replay(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded replay to finish; re-raise its failure, if any."""
     query.awaitTermination()

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.jobs import model_jobs, selection_jobs
+from chirpflow.jobs import model_jobs, review_jobs, selection_jobs
 from chirpflow.operators import corpus as corpus_ops
 from chirpflow.operators import statuses as status_ops
 from chirpflow.plans import classifier as clf
@@ -80,3 +80,18 @@ def test_copied_texts_equal_a_plain_grouping(spark, sf001):
         for text, rows in groups.items() if len(rows) > 1
     }
     assert set(map(tuple, status_ops.copied_texts(first).collect())) == expected and expected
+
+
+def test_the_adapted_classifier_learns_from_lines_the_saved_one_is_sure_about(spark, sf001, scratch):
+    found = {r.model: r for r in review_jobs.adapt_classifier_to_stream(spark, sf001, f"{scratch}/adapted").collect()}
+    saved = model_jobs.saved_model(spark, sf001)
+    terms = set(clf.model_vocabulary(saved))
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet").select(F.col("line").alias("SentimentText"))
+    scored = clf.score(saved, lines).collect()
+    assert found["adapted"].taught_rows == len({r.SentimentText for r in scored if max(r.probability) >= 0.95 and terms & set(r.filtered)})
+    tokens = [t for r in scored for t in r.filtered]
+    for name, model in (("saved", saved), ("adapted", clf.load_model(f"{scratch}/adapted"))):
+        known = set(clf.model_vocabulary(model))
+        assert (found[name].vocabulary_size, found[name].known_share) == (len(known), pytest.approx(sum(t in known for t in tokens) / len(tokens)))
+    assert found["saved"].accuracy == model_jobs.held_out_accuracy(spark, sf001).first()["accuracy"]
+    assert found["saved"].training_rows == found["adapted"].training_rows

@@ -10,6 +10,7 @@ import pytest
 from chirpflow.jobs import corpus_jobs as C
 from chirpflow.jobs import line_jobs as L
 from chirpflow.jobs import model_jobs as M
+from chirpflow.jobs import review_jobs as R
 from chirpflow.jobs import selection_jobs as X
 from chirpflow.jobs import status_jobs as S
 from chirpflow.jobs import window_jobs as W
@@ -77,6 +78,9 @@ CASES = [
     (ST.late_status_window_counts, W.LATE_STATUS_COUNTS_SQL),
     (X.cross_validate_smoothing, X.CROSS_VALIDATION_SQL),
     (X.refit_on_all_labels, X.CHANGED_LABELS_SQL),
+    (R.words_behind_errors, R.WORDS_BEHIND_ERRORS_SQL),
+    (R.hashtag_opinions, R.HASHTAG_OPINIONS_SQL),
+    (R.posts_to_label_next, R.POSTS_TO_LABEL_SQL),
 ]
 
 TABLES = ("labelled_posts", "statuses", "status_json", "feed_lines")
@@ -166,6 +170,9 @@ ODD_CASES = [
     (ST.late_status_window_counts, W.LATE_STATUS_COUNTS_SQL),
     (X.cross_validate_smoothing, X.CROSS_VALIDATION_SQL),
     (X.refit_on_all_labels, X.CHANGED_LABELS_SQL),
+    (R.words_behind_errors, R.WORDS_BEHIND_ERRORS_SQL),
+    (R.hashtag_opinions, R.HASHTAG_OPINIONS_SQL),
+    (R.posts_to_label_next, R.POSTS_TO_LABEL_SQL),
 ]
 
 

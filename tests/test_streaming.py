@@ -21,7 +21,7 @@ from chirpflow.sources.sinks import read_predictions_csv
 from chirpflow.sources.status_json import parse_statuses, with_decoded
 from chirpflow.sources.tables import read_table, read_table_stream
 from chirpflow.streaming import counts, dedupe, relay, scoring
-from chirpflow.streaming.core import REPLAY_TRIGGER, run_replay
+from chirpflow.streaming.core import REPLAY_TRIGGER, dropped_rows, run_replay, run_reporting
 
 PARTS = 3
 
@@ -172,6 +172,21 @@ def test_word_counts_survive_an_empty_batch_and_a_late_line(spark, sf001, scratc
     assert final.where("word = 'late'").count() == 2
 
 
+def test_lines_later_than_the_delay_are_reported(spark, scratch, capsys):
+    # Made-up lines: the last comes ten minutes late and lies in two windows.
+    for k, minute in enumerate((0, 20, 20, 10)):
+        lines = spark.createDataFrame([(k, f"2026-11-06 19:{minute:02}:00", "a line")], "line_id long, at string, line string")
+        lines.select("line_id", F.to_timestamp("at").alias("arrived_at"), "line").coalesce(1).write.mode("append").parquet(f"{scratch}/feed_lines.parquet")
+    reported = []
+    for delay in ("1 minute", "15 minutes"):
+        out = f"{scratch}/{delay[:2].strip()}"
+        stream = read_table_stream(spark, scratch, "feed_lines", 1)
+        q = counts.start_record_counts(stream, "arrived_at", out, f"{out}/_checkpoint", REPLAY_TRIGGER, delay, echo=False)
+        run_reporting(q)
+        reported.append((sum(dropped_rows(q).values()), "too late in batch 3: 2" in capsys.readouterr().out))
+    assert reported == [(2, True), (0, False)]
+
+
 def test_dedupe_stream_resumes_from_its_checkpoint(spark, sf001, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     ckpt = f"{out}/_checkpoint"
