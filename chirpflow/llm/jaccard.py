@@ -9,11 +9,14 @@ least ``percent`` per cent of their union. The join is exact and runs in steps:
    that all sets keep. The order puts shingles that recur all over the corpus
    last, so that common passages bring few documents together. Sets that share
    such a shingle and are of like size form candidate groups.
-3. Groups are compared in tiles of bounded size, banded by set size. Each set
-   has a bitmap of hashed shingles; the bits that one has and the other lacks
-   bound the overlap from above, and only pairs that may still reach the
-   threshold have their sorted arrays intersected. Sets already linked through
-   others are not compared again.
+3. Groups are compared in tiles of bounded size, banded by set size. First only
+   bitmaps of hashed shingles meet: the bits that one set has and the other lacks
+   bound the overlap from above, and what may still reach the threshold forms
+   new, much smaller groups.
+4. Only the texts of these groups are fetched. In their tiles the sorted arrays of
+   shingles are merged, which gives the exact overlap of every pair. Each pair is
+   counted in one tile; of the links, only as many are passed on as join up the
+   sets, and each set's number of links.
 
 A document with fewer than five words has its whole word sequence as its only
 shingle. One without words, or with a null text, has an empty set and is linked
@@ -43,7 +46,9 @@ _COMMON_IN_BATCH = 2
 # Hashed ids that tell which texts are worth comparing.
 ID_BUCKETS = 1 << 20
 # Shingles in one tile, give or take a document.
-TILE_SHINGLES = 8_000_000
+TILE_SHINGLES = 4_000_000
+# Bits of the smallest and largest bitmap, as powers of two.
+_LEAST_BITS, _MOST_BITS = 7, 14
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -55,6 +60,14 @@ def _fingerprint(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5555555555555555)).sum(dtype=np.uint64)]).tobytes()
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """About two bits for each shingle, set by its last bits."""
+    size = 1 << int(np.clip(np.ceil(np.log2(2 * max(64, len(shingles)))), _LEAST_BITS, _MOST_BITS))
+    bits = np.zeros(size, dtype=bool)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
 def _common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most widespread shingles, sorted, and the number of documents each was counted in."""
 
@@ -91,80 +104,137 @@ def _document_key() -> Column:
 
 
 def shingle_signatures(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, key, n_shingles, class, prefix`` of each document; ``key`` is that of ``_document_key``."""
+    """``doc_id, key, n_shingles, class, bitmap, prefix`` of each document; ``key`` is that of ``_document_key``."""
     shared = documents.sparkSession.sparkContext.broadcast(_common_shingles(documents))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, prefixes = [], [], []
+            sizes, classes, bitmaps, prefixes = [], [], [], []
             for shingles in _sets(batch["text"]):
                 sizes.append(len(shingles))
                 classes.append(_fingerprint(shingles))
+                bitmaps.append(_bitmap(shingles))
                 prefixes.append(_prefix(shingles, *shared.value, percent).view(np.int64))
             ends = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *prefixes])))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), lists],
-                ["doc_id", "key", "n_shingles", "class", "prefix"],
+                [batch["doc_id"], batch["key"], pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(bitmaps, pa.binary()), lists],
+                ["doc_id", "key", "n_shingles", "class", "bitmap", "prefix"],
             )
 
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _document_key().alias("key"), "text")
-    return columns.mapInArrow(sign, "doc_id long, key binary, n_shingles long, class binary, prefix array<long>")
+    return columns.mapInArrow(sign, "doc_id long, key binary, n_shingles long, class binary, bitmap binary, prefix array<long>")
+
+
+def _in_this_tile(tile: pd.DataFrame, order: np.ndarray):
+    """A function that tells which of the sets ``others`` are to be compared with set ``k`` here, not in another tile.
+
+    Sets of one band also meet in the next band's tile, and sets of one block in all
+    tiles of the block.
+    """
+    home, band = tile["home"].to_numpy()[order], tile["band"].iloc[0]
+    block, across = tile["block"].to_numpy()[order], tile["low"].iloc[0] != tile["high"].iloc[0]
+
+    def mine(k: int, others: np.ndarray) -> np.ndarray:
+        return (np.maximum(home[k], home[others]) == band) & ((block[others] != block[k]) | (not across))
+
+    return mine
+
+
+class _Forest:
+    """Groups of a tile's sets, and the links that joined them."""
 
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes, self.group, self.links = nodes, np.arange(len(nodes)), []
 
-def _tile_links(percent: int):
-    """A function that compares the texts of one tile and returns links that join up all linked ones."""
+    def join(self, k: int, others: np.ndarray) -> None:
+        groups, first = np.unique(self.group[others], return_index=True)
+        new = groups != self.group[k]
+        if new.any():
+            self.links.extend((self.nodes[k], self.nodes[other]) for other in others[first[new]])
+            self.group[np.isin(self.group, groups[new])] = self.group[k]
+
+
+def _bitmap_links(percent: int):
+    """A function that compares the bitmaps of one tile and returns links that join up all sets that may be linked."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        order = np.argsort(tile["size"].to_numpy(), kind="stable")
+        sizes, forest, mine = tile["size"].to_numpy()[order], _Forest(tile["node"].to_numpy()[order]), _in_this_tile(tile, order)
+        kept = [np.frombuffer(b, dtype=np.uint64) for b in tile["bitmap"].iloc[order]]
+        # Larger bitmaps are folded to the length of the smallest within reach: their sets' last bits stay the same.
+        ends = np.searchsorted(sizes, 100 * sizes // percent, side="right")
+        lengths = np.array([len(b) for b in kept])
+        for length in np.unique(lengths):
+            those = np.flatnonzero(lengths == length)
+            first, last = those[0], ends[those].max()
+            folded = np.stack([np.bitwise_or.reduce(b.reshape(-1, length)) for b in kept[first:last]])
+            for k in those:
+                others = np.arange(k + 1, ends[k])
+                others = others[(forest.group[others] != forest.group[k]) & mine(k, others)]
+                if len(others):
+                    own, theirs = folded[k - first], folded[others - first]
+                    lacking = np.bitwise_count(own & ~theirs).sum(axis=1, dtype=np.int64)
+                    surplus = np.bitwise_count(~own & theirs).sum(axis=1, dtype=np.int64)
+                    most = np.minimum(sizes[k] - lacking, sizes[others] - surplus)
+                    forest.join(k, others[(100 + percent) * most >= percent * (sizes[k] + sizes[others])])
+        return pd.DataFrame(forest.links, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _text_links(percent: int):
+    """A function that compares the texts of one tile.
+
+    It returns links that join up all linked sets, and with a null ``b`` the number
+    of documents that each set is linked with in this tile.
+    """
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        sets, nodes, blocks = [], [], []
-        seen = set()
-        for shingles, node, kind, block in zip(_sets(pa.array(tile["text"], pa.large_string())), tile["node"], tile["class"], tile["block"]):
-            # An id that stands on several texts also brings in the others.
-            if node not in seen and _fingerprint(shingles) == kind:
-                seen.add(node)
-                sets.append(shingles)
-                nodes.append(node)
-                blocks.append(block)
-        order = np.argsort([len(s) for s in sets], kind="stable")
-        sets, nodes, blocks = [sets[k] for k in order], np.array(nodes, dtype=np.int64)[order], np.array(blocks)[order]
-        sizes = np.array([len(s) for s in sets], dtype=np.int64)
-        bits = 1 << int(np.clip(np.ceil(np.log2(2 * max(64, sizes.max(initial=1)))), 7, 14))
-        bitmaps = np.zeros((len(sets), bits), dtype=bool)
-        for row, shingles in enumerate(sets):
-            bitmaps[row, (shingles & np.uint64(bits - 1)).astype(np.int64)] = True
-        bitmaps = np.packbits(bitmaps, axis=1).view(np.uint64)
-        group, links = np.arange(len(sets)), []
+        sets = list(_sets(pa.array(tile["text"], pa.large_string())))
+        # An id that stands on several texts also brings in the others.
+        right = [k for k, (s, kind) in enumerate(zip(sets, tile["class"])) if _fingerprint(s) == kind]
+        order = np.array(sorted(dict(zip(tile["node"].iloc[right], right)).values(), key=lambda k: len(sets[k])), dtype=np.int64)
+        sets = [sets[k] for k in order]
+        sizes, copies = np.array([len(s) for s in sets], dtype=np.int64), tile["copies"].to_numpy()[order]
+        forest, mine, linked = _Forest(tile["node"].to_numpy()[order]), _in_this_tile(tile, order), np.zeros(len(order), dtype=np.int64)
+        # For each shingle, the sets that hold it, smallest first.
+        _, shingle = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
+        holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(shingle, kind="stable")]
+        ends = np.cumsum(np.bincount(shingle, minlength=1))
+        starts = np.concatenate(([0], ends[:-1]))
+        places = np.concatenate(([0], np.cumsum(sizes)))
         for k in range(len(sets)):
-            # Larger sets within reach that are in another group so far.
-            end = np.searchsorted(sizes, 100 * sizes[k] // percent, side="right")
-            rest = np.arange(k + 1, end)
-            rest = rest[group[rest] != group[k]]
-            if not len(rest):
-                continue
-            lacking = np.bitwise_count(bitmaps[k] & ~bitmaps[rest]).sum(axis=1, dtype=np.int64)
-            surplus = np.bitwise_count(~bitmaps[k] & bitmaps[rest]).sum(axis=1, dtype=np.int64)
-            most = np.minimum(sizes[k] - lacking, sizes[rest] - surplus)
-            for other in rest[(100 + percent) * most >= percent * (sizes[k] + sizes[rest])]:
-                if group[other] == group[k]:
-                    continue
-                both = len(np.intersect1d(sets[k], sets[other], assume_unique=True))
-                if 100 * both >= percent * (sizes[k] + sizes[other] - both):
-                    links.append((nodes[k], nodes[other]))
-                    group[group == group[other]] = group[k]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            own = shingle[places[k] : places[k + 1]]
+            # This set comes first among the holders that are left, and is done with.
+            starts[own] += 1
+            counts = ends[own] - starts[own]
+            later = holders[np.repeat(starts[own] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
+            both = np.bincount(later - k, minlength=1)
+            others = np.flatnonzero(both) + k
+            both = both[others - k]
+            close = others[100 * both >= percent * (sizes[k] + sizes[others] - both)]
+            close = close[mine(k, close)]
+            if len(close):
+                linked[k] += copies[close].sum()
+                linked[close] += copies[k]
+                forest.join(k, close)
+        totals = pd.DataFrame({"a": forest.nodes, "b": None, "links": linked})
+        joined = pd.DataFrame(forest.links, columns=["a", "b"]).assign(links=0)
+        return pd.concat([totals[linked > 0], joined]).astype({"a": "int64", "b": "Int64", "links": "int64"})
 
     return compare
 
 
 def _grouped(documents: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, key, n_shingles, root, component_id``; the last two are null without words."""
+    """``doc_id, key, n_shingles, root, component_id, links``; the last three are null without words."""
     spark = documents.sparkSession
     shared_dir(spark)
     signed = shingle_signatures(documents, percent).checkpoint()
     classes = (
         signed.where("n_shingles > 0")
         .groupBy("class")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.count(F.lit(1)).alias("copies"), F.first("bitmap").alias("bitmap"), F.first("prefix").alias("prefix"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -174,31 +244,35 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     near = shared.select("node", "size", F.lag("node").over(by_size).alias("before"), F.lag("size").over(by_size).alias("smaller"))
     candidates = near.where(100 * F.col("smaller") >= percent * F.col("size")).select(F.col("node").alias("a"), F.col("before").alias("b"))
     groups = connected_components(candidates)
+    tiles = _tiles(groups.join(classes.select("node", "size", "bitmap"), "node"), percent)
+    groups = connected_components(tiles.groupBy("tile").applyInPandas(_bitmap_links(percent), "a long, b long"))
 
-    members = groups.join(classes.select("node", "class", "size", "first_id"), "node")
-    tiles = _tiles(members, percent).select("first_id", "node", "class", "tile", "block")
+    members = groups.join(classes.select("node", "class", "size", "first_id", "copies"), "node")
+    tiles = _tiles(members, percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Most texts are in no group. A broadcast of hashed ids, whose number is bounded, keeps them out of the shuffle.
     bucket = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0))), F.lit(ID_BUCKETS))
     wanted = tiles.select(F.col("first_id").alias("doc_id")).select(bucket.alias("bucket")).distinct()
-    texts = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi")
-    pairs = texts.join(tiles, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("text", "node", "class", "tile", "block")
-    links = pairs.groupBy("tile").applyInPandas(_tile_links(percent), "a long, b long")
+    texts = texts.withColumn("bucket", bucket).join(F.broadcast(wanted), "bucket", "left_semi").drop("bucket")
+    pairs = texts.join(tiles, F.col("doc_id").eqNullSafe(F.col("first_id"))).drop("doc_id", "first_id", "size")
+    found = pairs.groupBy("tile").applyInPandas(_text_links(percent), "a long, b long, links long").checkpoint()
 
-    roots = connected_components(links)
-    placed = classes.select("node", "class", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = connected_components(found.where("b is not null").select("a", "b"))
+    links = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    placed = classes.select("node", "class", "first_id", "copies").join(roots, "node", "left").join(links, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_class = placed.join(smallest, "root").select("class", "root", "component_id")
-    return signed.drop("prefix").join(of_class, "class", "left").drop("class")
+    of_class = placed.join(smallest, "root").select("class", "root", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    return signed.drop("prefix", "bitmap").join(of_class, "class", "left").drop("class")
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of each document.
+    """``doc_id, n_shingles, component_id, links`` of each document.
 
     ``component_id`` is the smallest id that can be reached over links, the
-    document's own included.
+    document's own included; ``links`` counts the documents it is linked with.
     """
-    return _grouped(documents, percent).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = _grouped(documents, percent)
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links"))
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -226,11 +300,13 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     totals = members.groupBy("root").agg(F.sum("size").alias("total"))
     members = members.join(totals, "root")
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent + 1e-9))).cast("long")
-    bands = F.when(F.col("total") <= TILE_SHINGLES, F.array(F.lit(-1).cast("long"))).otherwise(F.array(band, band + 1))
-    members = members.withColumn("band", F.explode(bands))
+    small = F.col("total") <= TILE_SHINGLES
+    members = members.withColumn("home", F.when(small, -1).otherwise(band)).drop("total")
+    members = members.withColumn("band", F.explode(F.when(F.col("home") < 0, F.array("home")).otherwise(F.array("home", F.col("home") + 1))))
     weights = members.groupBy("root", "band").agg(F.sum("size").alias("weight"))
-    members = members.join(weights, ["root", "band"]).withColumn("blocks", F.ceil(2 * F.col("weight") / TILE_SHINGLES))
-    members = members.withColumn("blocks", F.when(F.col("weight") <= TILE_SHINGLES, F.lit(1)).otherwise(F.col("blocks")))
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    members = members.join(weights, ["root", "band"])
+    blocks = F.when(F.col("weight") <= TILE_SHINGLES, F.lit(1)).otherwise(F.ceil(2 * F.col("weight") / TILE_SHINGLES))
+    members = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return members.withColumn("tile", F.struct("root", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    members = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    return members.withColumn("tile", F.struct("root", "band", "low", "high")).drop("root", "weight", "blocks", "other")

@@ -50,7 +50,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: groups of documents that share four fifths of their shingles."""
+    """``doc_id, n_shingles, component_id, links``: groups of documents that share four fifths of their shingles."""
     return jaccard.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 

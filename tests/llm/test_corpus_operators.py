@@ -45,7 +45,9 @@ def _shingles(text):
     return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)} if words else set()
 
 
-def test_similarity_join_equals_brute_force(documents):
+@pytest.mark.parametrize("tile", [4_000_000, 300])
+def test_similarity_join_equals_brute_force(documents, monkeypatch, tile):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
     rows = [(r.doc_id, _shingles(r.text)) for r in documents.where("doc_id is not null and doc_id != 5").collect()]
     group = {i: i for i, _ in rows}
     for _ in range(4):
@@ -53,8 +55,11 @@ def test_similarity_join_equals_brute_force(documents):
             for b, y in rows:
                 if x and y and 100 * len(x & y) >= 80 * len(x | y):
                     group[a] = group[b] = min(group[a], group[b])
-    found = jaccard.near_duplicates(documents.where("doc_id != 5"))
-    assert {r.doc_id: r.component_id for r in found.collect()} == group
+    found = jaccard.near_duplicates(documents.where("doc_id != 5")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+    # Repeated rows are documents of their own, so they link with each other too.
+    links = sorted((i, sum(bool(x and y) and 100 * len(x & y) >= 80 * len(x | y) for _, y in rows) - bool(x)) for i, x in rows)
+    assert sorted((r.doc_id, r.links) for r in found) == links
     kept = jaccard.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.where("doc_id != 5").collect()} == {g for g in group.values()}
