@@ -1,41 +1 @@
 """Column -> Column functions: cleaners, tokenisers, the split rule and windows."""
-
-from chirpflow.functions.split import split_bucket, split_name
-from chirpflow.functions.text import (
-    remove_http_urls,
-    replace_line_breaks_and_tabs,
-    replace_newlines_and_tabs,
-    space_split_words,
-    squeeze_repeated_characters,
-    squeeze_repeated_groups,
-    strip_line_breaks,
-)
-from chirpflow.functions.tokens import (
-    STOP_WORDS,
-    TRACKED_KEYWORDS,
-    classifier_tokens,
-    has_tracked_keyword,
-    remove_stop_words,
-    word_tokens,
-)
-from chirpflow.functions.windows import flatten_window, sliding_window
-
-__all__ = [
-    "STOP_WORDS",
-    "TRACKED_KEYWORDS",
-    "classifier_tokens",
-    "flatten_window",
-    "has_tracked_keyword",
-    "remove_http_urls",
-    "remove_stop_words",
-    "replace_line_breaks_and_tabs",
-    "replace_newlines_and_tabs",
-    "sliding_window",
-    "space_split_words",
-    "split_bucket",
-    "split_name",
-    "squeeze_repeated_characters",
-    "squeeze_repeated_groups",
-    "strip_line_breaks",
-    "word_tokens",
-]

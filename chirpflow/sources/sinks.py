@@ -48,8 +48,3 @@ def read_predictions_csv(spark: SparkSession, path: str, header: bool = True) ->
         .schema(PREDICTIONS_SCHEMA)
         .csv(path)
     )
-
-
-def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one column as UTF-8 text lines, replacing earlier content."""
-    lines.select(column).write.mode("overwrite").text(path)
