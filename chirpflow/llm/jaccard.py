@@ -284,10 +284,10 @@ def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFr
     alone = F.when(F.col("root").isNull(), F.col("key"))
     # Null ids come last.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("kept")
-    kept = grouped.groupBy("root", alone.alias("alone")).agg(first).select(F.col("kept.key").alias("_kept"))
+    kept = grouped.groupBy("root", alone.alias("alone")).agg(first).select("kept.key")
     # Both steps deal rows by the same key, so texts are shuffled once.
-    found = documents.withColumn("_kept", _document_key()).join(kept, "_kept").dropDuplicates(["_kept"])
-    return found.select(*[F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select(_document_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:

@@ -31,7 +31,6 @@ MOST_COPIES = 3
 # Documents that are settled together.
 GROUP = 64
 
-_SOURCE = "_mix_source"
 _KEY = ["doc_id", "source", "size", "text_hash"]
 
 
@@ -140,10 +139,9 @@ def mix_keys(documents: DataFrame) -> DataFrame:
 def mix_documents(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """``documents`` with each row as often as the mix takes it, columns unchanged."""
     plan = plan_mix(documents, weights, most_copies).where("copies > 0")
-    plan = plan.select(F.col("doc_id").alias("_mix_id"), F.col("source").alias(_SOURCE), F.col("text_hash").alias("_mix_hash"), F.sequence(F.lit(1), "copies").alias("_mix_copies"))
-    same = F.col("doc_id").eqNullSafe(F.col("_mix_id")) & F.col("source").eqNullSafe(F.col(_SOURCE)) & (F.xxhash64("text") == F.col("_mix_hash"))
-    taken = documents.join(plan, same).withColumn("_mix_copy", F.explode("_mix_copies"))
-    return taken.select(*[F.col(f"`{c}`") for c in documents.columns])
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    return rows.join(plan, same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_report(plan: DataFrame) -> DataFrame:

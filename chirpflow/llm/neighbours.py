@@ -4,8 +4,8 @@ Vectors are packed into blocks of bounded size with an int8 copy of each. A bloc
 of queries meets every block of candidates: the product of the int8 tiles gives
 all distances with a bound on the quantisation error, and only pairs that may be
 among the nearest are computed again in double precision on the original
-vectors. Each pair of blocks returns its best ``k``, which merge into the final
-ones through bounded heaps.
+vectors. Each pair of blocks returns its best ``k``; a ranking that keeps ``k`` rows
+a query before and after the shuffle merges them into the final ones.
 
 Vectors that are null, zero, or hold null or non-finite components take no part,
 neither do rows with a null id; a vector only meets vectors of its own length.

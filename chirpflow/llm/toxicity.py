@@ -7,7 +7,10 @@ depends on its context: within quotation marks, or after a word of reporting, it
 is cited rather than said and weighs little.
 
 A document's score is the chance that at least one of its matches is abuse.
-Null, empty and term-free texts score 0; further columns pass through.
+Null, empty and term-free texts score 0; repeated rows get equal scores; time
+grows in proportion to a text's length. Further columns pass through, but for one
+named ``score``, which is replaced. An empty table gives an empty one, and
+without labels the lexicon is empty.
 """
 
 from __future__ import annotations
@@ -24,9 +27,8 @@ from pyspark.sql import types as T
 
 from chirpflow.llm.tables import labelled_sample
 
-# Documents of each label to learn from, and terms to keep.
+# Documents of each label to learn from; they also bound the lexicon.
 SAMPLE_PER_LABEL = 5_000
-LEXICON_TERMS = 5_000
 # A term occurs before at least this many different words in toxic documents, so that copies of
 # one document don't make its words terms, and this share of all the words after it is from toxic ones.
 _LEAST_CONTEXTS, _LEAST_SHARE = 3, 0.9
@@ -40,7 +42,8 @@ _REMEMBERED = 500_000
 
 _WORD = re.compile(r"\w+")
 _WORD_SQL = r"[^\p{L}\p{N}_]+"
-_OPENING, _CLOSING = "\"“„«‹‘", "\"”“»›’"
+_STRAIGHT = '"'
+_OPENING, _CLOSING = "“„«‹‘", "”“»›’"
 # Words that introduce what somebody else said.
 _REPORTING = re.compile(r"\b(said|says|wrote|called|quoted|quote|the word|dit|écrit|appelé|le mot|sagte|schrieb|nannte|das wort|dijo|escribió|llamó|la palabra)\W{0,3}$", re.IGNORECASE)
 
@@ -112,8 +115,15 @@ class Lexicon:
         if not hits:
             return 0.0
         clean, cited = 1.0, 0.0
+        # Straight marks between the start of the line and the place read so far.
+        place, marks = 0, 0
         for match in re.finditer(r"\b(" + "|".join(map(re.escape, hits)) + r")\b", lower):
-            if is_cited(lower, match.start(), match.end()):
+            line = lower.rfind("\n", place, match.start())
+            if line >= 0:
+                place, marks = line, 0
+            marks += lower.count(_STRAIGHT, place, match.start())
+            place = match.start()
+            if is_cited(lower, match.start(), match.end(), marks % 2 == 1):
                 cited = max(cited, _QUOTED * hits[match[0]])
             else:
                 clean *= 1 - hits[match[0]]
@@ -122,24 +132,24 @@ class Lexicon:
         return max(1 - clean, cited)
 
 
-def is_cited(text: str, start: int, end: int) -> bool:
-    """Whether the words around a match show that it is quoted."""
+def is_cited(text: str, start: int, end: int, after_odd_mark: bool) -> bool:
+    """Whether the words around a match show that it is quoted.
+
+    ``after_odd_mark``: an odd number of straight quotation marks stands before it in its line.
+    """
     before, after = text[max(0, start - _WINDOW) : start], text[end : end + _WINDOW]
-    if _REPORTING.search(before.rstrip(_OPENING)):
+    if after_odd_mark and _STRAIGHT in after:
+        return True
+    if any(closing in after and before.rfind(opening) > before.rfind(closing) for opening, closing in zip(_OPENING, _CLOSING)):
         return True
-    for opening, closing in zip(_OPENING, _CLOSING):
-        if opening == closing:
-            # Straight marks: an odd number before the match opens a quotation.
-            line = text[text.rfind("\n", 0, start) + 1 : start]
-            if line.count(opening) % 2 and closing in after:
-                return True
-        elif before.rfind(opening) > before.rfind(closing) and closing in after:
-            return True
-    return False
+    return bool(_REPORTING.search(before.rstrip(_STRAIGHT + _OPENING)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_label: int = SAMPLE_PER_LABEL) -> Lexicon:
-    """Learn the lexicon from at most ``per_label`` documents of each label 0 and 1."""
+    """Learn the lexicon from at most ``per_label`` documents of each label 0 and 1.
+
+    Terms and harmless look-alikes are all kept: both are words of the sample.
+    """
     sample = labelled_sample(documents, labels.where(F.col(label).isin(0, 1)), label, per_label, 2 * per_label)
     words = sample.select("label", F.filter(F.split(F.lower("text"), _WORD_SQL), lambda w: w != "").alias("words"))
     following = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("after"))
@@ -151,7 +161,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     size, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     # So many contexts that no word of the vocabulary would have them in toxic documents alone by chance.
     least = max(_LEAST_CONTEXTS, math.log(100 * size + 1) / -math.log(toxic / (toxic + clean + 1))) if toxic else math.inf
-    terms = counts.where((F.col("toxic") >= least) & (share >= _LEAST_SHARE)).orderBy(F.desc("toxic"), "word").limit(LEXICON_TERMS)
+    terms = counts.where((F.col("toxic") >= least) & (share >= _LEAST_SHARE))
     found = {r.word: r.share for r in terms.select("word", share.alias("share")).collect()}
     lexicon = Lexicon(found)
     ordinary = counts.where("clean > 0").select("word").where(F.length("word") >= _FUZZY_LENGTH - 1)
@@ -162,7 +172,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
             yield pa.RecordBatch.from_arrays([pa.array([w for w in batch["word"].to_pylist() if shared.value.weight(w)], pa.string())], ["word"])
 
     # Ordinary words of clean documents that happen to look like a term.
-    harmless = ordinary.mapInArrow(near, "word string").orderBy("word").limit(100_000)
+    harmless = ordinary.mapInArrow(near, "word string")
     known = frozenset(r.word for r in harmless.collect() if r.word not in found)
     counts.unpersist()
     return Lexicon(found, known)

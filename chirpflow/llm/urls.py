@@ -4,11 +4,15 @@ A listed rule holds for a host, its subdomains and all paths that start with the
 rule's path; the longest fitting rule decides. URLs that no rule fits are judged
 by what the judged ones have in common: Spark's FP-growth mines combinations of
 URL tokens (host labels and path segments) that go with a verdict, pruned by
-support and confidence. Every mined rule is filed under one of its tokens, so a
-URL only meets rules that share a token with it.
+support and confidence. The top-level domain is no token, so that a few listed
+sites don't decide over all others under it. Every mined rule is filed under one
+of its tokens, so a URL only meets rules that share a token with it.
 
 A null URL, or one without ``://``, has an empty host and path. URLs that fit no
-rule of either kind are allowed. Everything is DataFrame and SQL functions.
+rule of either kind are allowed. Of equally confident mined rules the one with
+more support decides, then "block" before "allow". Repeated rows are judged
+alike, an empty table gives an empty one, and columns with the names of new ones
+are replaced. Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -59,8 +63,9 @@ def listed_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct host labels and path segments; numbers, which name single pages, are left out."""
-    labels = F.transform(F.split(host, r"\."), lambda x: F.concat(F.lit("host "), x))
+    """Distinct host labels but the last, and path segments; numbers, which name single pages, are left out."""
+    parts = F.split(host, r"\.")
+    labels = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda x: F.concat(F.lit("host "), x))
     segments = F.transform(F.filter(F.split(path, "/"), lambda x: (x != "") & ~x.rlike(r"^[0-9]+(\.[a-z]+)?$")), lambda x: F.concat(F.lit("path "), x))
     return F.array_sort(F.array_distinct(F.concat(labels, segments)))
 
