@@ -71,6 +71,23 @@ def test_large_groups_are_compared_in_several_tiles(documents, monkeypatch):
     assert {tuple(r) for r in jaccard.near_duplicates(documents).collect()} == whole
 
 
+def test_shingles_of_few_and_of_many_holders_find_the_same_links(documents, monkeypatch):
+    whole = {tuple(r) for r in jaccard.near_duplicates(documents).collect()}
+    monkeypatch.setattr(jaccard, "PAIRED_HOLDERS", 1)
+    assert {tuple(r) for r in jaccard.near_duplicates(documents).collect()} == whole
+
+
+def test_chance_matches_form_no_groups(spark, monkeypatch):
+    """Each text shares a passage with the next, but no two are alike."""
+    monkeypatch.setattr(jaccard, "COMMON_SHINGLES", 0)
+    members, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda groups, percent: members.append(groups.count()) or tiles(groups, percent))
+    texts = [(k, " ".join(f"w{n}" for n in range(10 * k, 10 * k + 18))) for k in range(200)]
+    found = jaccard.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert members == [0, 0]
+    assert sorted((r.doc_id, r.component_id, r.links) for r in found) == [(k, k, 0) for k in range(200)]
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     texts = ["", None, "It's  a\n\n test", "x<|endoftext|> y", " 漢字 🙂 é́", "aaaa" * 200, "\r\n \t", "don't 123 abc123!?"]
     vocabulary = bpe.ByteBpe(vocabulary_file())
