@@ -88,6 +88,16 @@ def test_chance_matches_form_no_groups(spark, monkeypatch):
     assert sorted((r.doc_id, r.component_id, r.links) for r in found) == [(k, k, 0) for k in range(200)]
 
 
+def test_lexicon_pieces_are_counted_in_all_texts(spark):
+    vocabulary = bpe.ByteBpe(vocabulary_file())
+    words = ["one", "two", "three", "four", "five", "six", "seven", "eight"]
+    texts = spark.range(160_000).select(F.element_at(F.lit(words), (F.col("id") % 8 + 1).cast("int")).alias("text"))
+    assert sorted(bpe.frequent_pieces(texts, vocabulary)) == sorted(words)
+    # A text without blanks counts as well.
+    unbroken = spark.createDataFrame([("one,two,two," * 50,), (None,)], "text string")
+    assert bpe.frequent_pieces(unbroken, vocabulary, 2) == [",", "two"]
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     texts = ["", None, "It's  a\n\n test", "x<|endoftext|> y", " 漢字 🙂 é́", "aaaa" * 200, "\r\n \t", "don't 123 abc123!?"]
     vocabulary = bpe.ByteBpe(vocabulary_file())
