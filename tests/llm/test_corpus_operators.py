@@ -98,6 +98,14 @@ def test_lexicon_pieces_are_counted_in_all_texts(spark):
     assert bpe.frequent_pieces(unbroken, vocabulary, 2) == [",", "two"]
 
 
+def test_tokenisation_stage_counts_texts_without_blanks(spark, monkeypatch):
+    pieces, compiled = [], bpe.ByteBpe.with_lexicon
+    monkeypatch.setattr(bpe.ByteBpe, "with_lexicon", lambda self, found: pieces.extend(found) or compiled(self, found))
+    docs = spark.createDataFrame([(1, "one,two,two," * 50)], "doc_id long, text string")
+    assert len(corpus_pipeline.tokenise(spark, docs, "").first().ids) > 0
+    assert sorted(pieces) == [",", "one", "two"]
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     texts = ["", None, "It's  a\n\n test", "x<|endoftext|> y", " 漢字 🙂 é́", "aaaa" * 200, "\r\n \t", "don't 123 abc123!?"]
     vocabulary = bpe.ByteBpe(vocabulary_file())
