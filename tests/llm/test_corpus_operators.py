@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -117,6 +118,23 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.decoded == (row.text or "")
 
 
+def test_merging_looks_up_changed_pairs_only(monkeypatch):
+    vocabulary, looked_up, search = bpe.ByteBpe(vocabulary_file()), [], np.searchsorted
+    pieces = [b" international", b" understanding", b" tokens", b"aaaaaaa", b"", b"x"]
+    monkeypatch.setattr(np, "searchsorted", lambda keys, found: looked_up.append(len(found)) or search(keys, found))
+    merged = vocabulary.merge_all(pieces)
+    monkeypatch.undo()
+    assert merged.ids.tolist() == [token for piece in pieces for token in vocabulary.merge(piece)]
+    size = sum(map(len, pieces))
+    assert sum(looked_up) <= size + 2 * (size - len(merged.ids))
+
+
+def test_texts_are_cut_at_once_and_keep_their_order():
+    vocabulary = bpe.ByteBpe(vocabulary_file())
+    texts = pa.array(["", "one two", "a  b", None, "x<|endoftext|>", "one"])
+    assert vocabulary.units(texts).to_pylist() == [[], ["one ", "two"], ["a ", "  ", " b "], [], ["x ", "<|endoftext|> "], ["one "]]
+
+
 def test_lexicon_numbers_its_words_only():
     words = sorted([b"a", b"ab", b"b", b"walking", b"talking", b"talk"])
     lexicon = Lexicon(compile_words(words))
