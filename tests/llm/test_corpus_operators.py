@@ -235,6 +235,26 @@ def test_search_ranks_like_plain_bm25(documents, monkeypatch):
     assert found == expected
 
 
+def test_scores_add_up_words_of_any_frequency_row_by_row(monkeypatch):
+    # Word k stands in 5 * (k + 1) of the documents; each query asks for every third word.
+    ids, count = np.arange(300), 60
+    texts = [np.arange(d % count, count, dtype=np.uint64) for d in ids]
+    asked = [(q, w) for q in range(3) for w in range(q, count, 3)]
+    terms = pa.table({"query_id": [q for q, _ in asked], "term": [w for _, w in asked], "weight": [1.0 + w for _, w in asked]})
+    queries = retrieval.Queries.of(terms)
+    index = retrieval.BlockIndex(texts, ids, queries, 30.0)
+    owner, repeated, repeat = np.repeat(np.arange(3), np.diff(queries.starts)), [], np.repeat
+    monkeypatch.setattr(np, "repeat", lambda values, times: repeated.append(np.sum(times)) or repeat(values, times))
+    scores = index.scores(owner, queries.places, 3)
+    monkeypatch.undo()
+    for query in range(3):
+        for document, text in enumerate(texts):
+            norm = 1 + 1.2 * (0.25 + 0.75 * len(text) / 30)
+            assert scores[query, document] == pytest.approx(sum((1.0 + w) * 2.2 / norm for w in text.tolist() if w % 3 == query))
+    # No step handles postings one by one.
+    assert sum(repeated) <= len(asked)
+
+
 def test_every_word_of_a_long_query_counts(spark, monkeypatch):
     # Few words at a time, so that each query is looked up in a block of its own.
     monkeypatch.setattr(retrieval, "QUERY_WORDS", 30)
