@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from chirpflow.llm import bpe, chat, jaccard, language, mixing, neighbours, quality, retrieval, toxicity, urls
+from chirpflow.llm import bpe, chat, components, jaccard, language, mixing, neighbours, quality, retrieval, toxicity, urls
 from chirpflow.llm.lexicon import Lexicon, compile_words
 from chirpflow.llm.queries import vocabulary_file
 
@@ -89,6 +89,23 @@ def test_chance_matches_form_no_groups(spark, monkeypatch):
     assert sorted((r.doc_id, r.component_id, r.links) for r in found) == [(k, k, 0) for k in range(200)]
 
 
+def test_small_graphs_are_joined_up_without_shuffles(spark, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        # A chain of ten nodes, a star and a link to itself.
+        edges = spark.createDataFrame([(k + 1, k) for k in range(9)] + [(20, k) for k in range(21, 40)] + [(50, 50)], "a long, b long")
+        found = components.connected_components(edges)
+        assert found.rdd.getNumPartitions() <= 2
+        expected = [(k, 0) for k in range(10)] + [(k, 20) for k in range(20, 40)]
+        assert sorted(map(tuple, found.collect())) == expected
+        monkeypatch.setattr(components, "FEW_LINKS", 5)
+        assert sorted(map(tuple, components.connected_components(edges).collect())) == expected
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_lexicon_pieces_are_counted_in_all_texts(spark):
     vocabulary = bpe.ByteBpe(vocabulary_file())
     words = ["one", "two", "three", "four", "five", "six", "seven", "eight"]
