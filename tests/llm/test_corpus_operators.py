@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -135,6 +136,22 @@ def test_encoding_equals_the_tokenizers_library(spark):
         assert row.decoded == (row.text or "")
 
 
+def test_long_batches_are_handled_in_parts(spark, monkeypatch):
+    """Memory depends on the part, not on how many texts come in one batch."""
+    vocabulary = bpe.ByteBpe(vocabulary_file())
+    texts = ["one two", None, "three " * 50, "", "four"] * 20
+    batch = pa.record_batch({"text": texts})
+    monkeypatch.setattr(bpe, "_PART", 100)
+    parts = list(bpe._parts(batch, pc.binary_length(batch["text"])))
+    assert pa.Table.from_batches(parts)["text"].to_pylist() == texts
+    assert max(sum(len(t or "") for t in part["text"].to_pylist()) for part in parts) <= 100 + 300
+    assert list(bpe._parts(batch.slice(0, 0), pc.binary_length(batch["text"].slice(0, 0)))) == []
+    runs = [vocabulary.encode_batch(part["text"]) for part in parts]
+    assert np.concatenate([r.ids for r in runs]).tolist() == vocabulary.encode_batch(batch["text"]).ids.tolist()
+    counts = dict(zip(*(x.tolist() for x in vocabulary.count_pieces(pa.array(["one, two,", "two,  3 " + "x" * 300])))))
+    assert counts == {"one": 1, ",": 3, " two": 1, "two": 1, " ": 1, " 3": 1}
+
+
 def test_merging_looks_up_changed_pairs_only(monkeypatch):
     vocabulary, looked_up, search = bpe.ByteBpe(vocabulary_file()), [], np.searchsorted
     pieces = [b" international", b" understanding", b" tokens", b"aaaaaaa", b"", b"x"]
