@@ -107,6 +107,18 @@ def test_small_graphs_are_joined_up_without_shuffles(spark, monkeypatch):
         spark.conf.set(setting, before)
 
 
+def test_long_paths_of_few_links_take_no_more_jobs_than_short_ones(spark):
+    jobs = []
+    for length in (10, 3_000):
+        spark.sparkContext.setJobGroup(f"path of {length}", "")
+        edges = spark.range(length).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
+        found = components.connected_components(edges)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"path of {length}")))
+        assert found.where("root = 0").count() == found.count() == length + 1
+    spark.sparkContext._jsc.clearJobGroup()
+    assert 0 < jobs[1] <= jobs[0]
+
+
 def test_lexicon_pieces_are_counted_in_all_texts(spark):
     vocabulary = bpe.ByteBpe(vocabulary_file())
     words = ["one", "two", "three", "four", "five", "six", "seven", "eight"]
