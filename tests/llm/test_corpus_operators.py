@@ -260,6 +260,8 @@ def test_misspelled_terms_and_quotations():
 def test_search_ranks_like_plain_bm25(documents, monkeypatch):
     # Small blocks, so that some are skipped.
     monkeypatch.setattr(retrieval, "_BLOCK", 4)
+    # Few ids at a time, so that both rounds find some.
+    monkeypatch.setattr(retrieval, "_RANGE", 4)
     searched = documents.where("doc_id < 300 and doc_id != 5").dropDuplicates(["doc_id"]).repartition(20)
     words = {r.doc_id: r.text.lower().split() for r in searched.collect()}
     holders = Counter(w for text in words.values() for w in set(text))
@@ -281,6 +283,14 @@ def test_search_ranks_like_plain_bm25(documents, monkeypatch):
     assert found == expected
 
 
+def test_each_document_is_searched_in_one_round(spark):
+    ids = spark.range(-50_000, 3_000_000).withColumnRenamed("id", "doc_id")
+    for shards, number in ((1, 1), (8, 1), (9, 2), (500, 3)):
+        rounds = retrieval.search_rounds(shards)
+        searched = ids.agg(*[F.count_if(r) for r in rounds], F.count_if(sum((r.cast("int") for r in rounds), F.lit(0)) == 1)).first()
+        assert len(rounds) == number and list(searched[:-1]) == sorted(searched[:-1]) and searched[0] and searched[-1] == 3_050_000
+
+
 def test_scores_add_up_words_of_any_frequency_row_by_row(monkeypatch):
     # Word k stands in 5 * (k + 1) of the documents; each query asks for every third word.
     ids, count = np.arange(300), 60
