copied_status_texts: group statuses by a digest of their text

Symptom: The query shuffled 142 MB to read a table of 39 MB, since every text moved three times: to drop redeliveries, per author, and per text.
Evidence: Shuffle written was 62, 41 and 39 MB in these three stages, though only 1,203 of about 379,000 texts are shared.
Fix: Statuses now move with a SHA-256 digest of their cleaned text. The groups found are written to the work folder, then one text per group is read from the table, joined by broadcast only if Spark sees that the groups are few.
Effect: at 1 GB of input CPU 387 -> 391 s, shuffle 1.43 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.73 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 193 -> 168 MB; at 6 GB of input CPU 1513 -> 1334 s, shuffle 8.55 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 4.36 GB, longest task 20 -> 37 s, peak JVM execution memory of a task 285 -> 336 MB; with hot keys, at 1 GB of input CPU 422 -> 323 s, shuffle 1.43 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.73 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 193 -> 168 MB.

@@ -8,7 +8,7 @@ sentiment classifier, loaded once per job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import replace_newlines_and_tabs as newlines_and_tabs_to_spaces
@@ -25,7 +25,7 @@ from chirpflow.sources.tables import STATUS_JSON, STATUSES, read_table
 TEXT_FIELDS = ("status_id", "text", "extended_tweet")
 
 
-def _first(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = TEXT_FIELDS) -> DataFrame:
+def _first(spark: SparkSession, data_dir: str, columns: tuple[str | Column, ...] = TEXT_FIELDS) -> DataFrame:
     """Earliest delivery per status, carrying only ``columns``."""
     return status_ops.first_deliveries(read_table(spark, data_dir, STATUSES), columns)
 
@@ -221,5 +221,20 @@ SELECT t.txt AS SentimentText, s.prediction FROM texts t JOIN tscored s USING (k
 
 
 def copied_status_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts that two or more statuses share once cleaned, with their statuses and authors."""
-    return status_ops.copied_texts(_first(spark, data_dir, (*TEXT_FIELDS, "created_at", "user")))
+    """Texts that two or more statuses share once cleaned, with their statuses and authors.
+
+    Most texts stand alone, so statuses are grouped by a digest of their text. The
+    groups found are written to the work folder, and only then one text for each is
+    read. Their size is known by then, so Spark sends them to the statuses if they
+    are few, and joins by key if not.
+    """
+    digest = F.unhex(F.sha2(status_ops.copied_text(status_ops.full_text()), 256)).alias("digest")
+    first = _first(spark, data_dir, ("status_id", "created_at", F.struct("user.id").alias("user"), digest))
+    path = work_folder(spark, "copied-texts")
+    status_ops.copied_texts(first, F.col("digest"), examples=True).drop("cleaned").write.parquet(path)
+    copied = spark.read.parquet(path)
+    texts = read_table(spark, data_dir, STATUSES).select("status_id", "received_at", status_ops.full_text().alias("text"))
+    examples = status_ops.first_deliveries(texts.join(copied, "status_id", "left_semi"), ("status_id", "text"))
+    return examples.join(copied, "status_id").select(
+        status_ops.copied_text(F.col("text")).alias("cleaned"), "statuses", "authors", "first_created_at", "last_created_at"
+    )

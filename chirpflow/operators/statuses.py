@@ -29,22 +29,23 @@ def full_text() -> Column:
     return F.coalesce(F.col("extended_tweet.full_text"), F.col("text"))
 
 
-def first_deliveries(statuses: DataFrame, columns: tuple[str, ...] = STATUS_COLUMNS) -> DataFrame:
+def first_deliveries(statuses: DataFrame, columns: tuple[str | Column, ...] = STATUS_COLUMNS) -> DataFrame:
     """One row per ``status_id``: the delivery with the smallest ``received_at``.
 
     Rows equal in ``status_id`` and ``received_at`` are copies, so any of them
     may be kept. Adds ``deliveries`` and ``last_received_at``. Only ``columns``
     are carried through the aggregation, so a report that needs a few fields
-    reads only those from the scan.
+    reads only those from the scan. A column may also be an expression with a
+    name; it is computed before the shuffle, so a report can carry just what it
+    makes of a long field.
     """
-    keep = [c for c in columns if c != "status_id"]
-    row = F.struct(*[F.col(c) for c in keep])
+    row = F.struct(*[c for c in columns if isinstance(c, Column) or c != "status_id"])
     agg = statuses.groupBy("status_id").agg(
         F.min_by(row, F.col("received_at")).alias("first"),
         F.count(F.lit(1)).alias("deliveries"),
         F.max("received_at").alias("last_received_at"),
     )
-    return agg.select("status_id", *[F.col(f"first.{c}").alias(c) for c in keep], "deliveries", "last_received_at")
+    return agg.select("status_id", "first.*", "deliveries", "last_received_at")
 
 
 def distinct_statuses(statuses: DataFrame) -> DataFrame:
@@ -114,17 +115,24 @@ def top_authors(first: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def copied_texts(first: DataFrame) -> DataFrame:
+def copied_text(text: Column) -> Column:
+    """What copies of ``text`` have in common: links, line breaks, tabs and stretched letters are cleaned away."""
+    return squeeze_repeated_groups(squeeze_repeated_characters(replace_line_breaks_and_tabs(remove_http_urls(text))))
+
+
+def copied_texts(first: DataFrame, text: Column | None = None, examples: bool = False) -> DataFrame:
     """``cleaned, statuses, authors, first_created_at, last_created_at`` of texts that several statuses share.
 
-    Links, line breaks and stretched letters are cleaned away before texts are
-    compared. An author's statuses combine first, so a text that everyone copies
-    is counted from partial counts, without a set of its authors.
+    ``text`` is what statuses share, by default the ``copied_text`` of their full text. With
+    ``examples`` the smallest ``status_id`` of each text is added. An author's
+    statuses combine first, so a text that everyone copies is counted from partial
+    counts, without a set of its authors.
     """
-    cleaned = squeeze_repeated_groups(squeeze_repeated_characters(replace_line_breaks_and_tabs(remove_http_urls(full_text()))))
+    cleaned = copied_text(full_text()) if text is None else text
     times = [F.min("created_at").alias("first_created_at"), F.max("created_at").alias("last_created_at")]
-    by_author = first.groupBy(cleaned.alias("cleaned"), F.col("user.id").alias("author")).agg(F.count(F.lit(1)).alias("statuses"), *times)
+    by_author = first.groupBy(cleaned.alias("cleaned"), F.col("user.id").alias("author")).agg(F.count(F.lit(1)).alias("statuses"), *times, F.min("status_id").alias("status_id"))
     texts = by_author.groupBy("cleaned").agg(
-        F.sum("statuses").alias("statuses"), F.count("author").alias("authors"), F.min("first_created_at").alias("first_created_at"), F.max("last_created_at").alias("last_created_at")
-    )
-    return texts.where("statuses >= 2")
+        F.sum("statuses").alias("statuses"), F.count("author").alias("authors"), F.min("first_created_at").alias("first_created_at"), F.max("last_created_at").alias("last_created_at"),
+        F.min("status_id").alias("status_id"),
+    ).where("statuses >= 2")
+    return texts if examples else texts.drop("status_id")

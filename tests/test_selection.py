@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.jobs import model_jobs, review_jobs, selection_jobs
+from chirpflow.jobs import model_jobs, review_jobs, selection_jobs, status_jobs
 from chirpflow.operators import corpus as corpus_ops
 from chirpflow.operators import statuses as status_ops
 from chirpflow.plans import classifier as clf
 from chirpflow.plans import selection
 from chirpflow.plans.training import HeldOut
 from chirpflow.sources import corpus_csv
+from chirpflow.sources.tables import STATUSES_SCHEMA
 
 
 def test_smoothing_is_chosen_from_a_prepared_csv_and_the_model_saved(spark, sf001, scratch):
@@ -82,6 +84,39 @@ def test_copied_texts_equal_a_plain_grouping(spark, sf001):
     assert set(map(tuple, status_ops.copied_texts(first).collect())) == expected and expected
 
 
+def test_copied_texts_of_odd_statuses(spark, scratch):
+    def status(status_id, second, text, author=1, full_text=None):
+        at = dt.datetime(2026, 11, 6, 19, 0, second)
+        return status_id, at, at, text, False, (full_text,), (author, "someone"), "en"
+
+    rows = [
+        status(1, 1, "sooooo good https://t.co/a"), status(2, 2, "soo good ", author=None), status(3, 3, "cut off", full_text="soo good "),
+        # Redeliveries make no copy, whatever text comes with them.
+        status(4, 4, "alone"), status(4, 5, "alone"), status(5, 6, "once"), status(5, 7, "soo good "),
+        status(6, 8, None, author=7), status(7, 9, None, author=8), status(8, 10, ""), status(9, 11, ""),
+        # A status without an id counts, too.
+        status(None, 12, "no id", author=3), status(10, 13, "no id", author=4),
+    ]
+    spark.createDataFrame(rows, STATUSES_SCHEMA).write.parquet(f"{scratch}/statuses.parquet")
+    found = {r.cleaned: (r.statuses, r.authors, r.first_created_at.second, r.last_created_at.second) for r in status_jobs.copied_status_texts(spark, scratch).collect()}
+    assert found == {"soo good ": (3, 1, 1, 3), None: (2, 2, 8, 9), "": (2, 1, 10, 11), "no id": (2, 2, 12, 13)}
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_copied_status_texts_look_up_the_texts_that_are_shared(spark, sf001, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        expected = status_ops.copied_texts(status_ops.first_deliveries(spark.read.parquet(f"{sf001}/statuses.parquet")))
+        found = status_jobs.copied_status_texts(spark, sf001)
+        # Texts move with their status only, never as the key of a group.
+        moves = re.findall(r"Exchange hashpartitioning\((\w+)#", found._jdf.queryExecution().executedPlan().toString())
+        assert set(moves) == {"status_id"}
+        assert found.columns == expected.columns and set(found.collect()) == set(expected.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_the_adapted_classifier_learns_from_lines_the_saved_one_is_sure_about(spark, sf001, scratch):
     found = {r.model: r for r in review_jobs.adapt_classifier_to_stream(spark, sf001, f"{scratch}/adapted").collect()}
     saved = model_jobs.saved_model(spark, sf001)
