event_time_word_counts: count the windows of a minute in one row per word

Symptom: The query shuffled 177 MB to read a table of 39 MB.
Evidence: 128 MB of it were word counts. Each word was sent once for each of its two windows, and again for every window in which it came back, 7.5 million rows in all.
Fix: In a table, a word now has one row per minute with a counter for each ten seconds, and the 20-second windows are added up from these after the shuffle. Streams still count by window, as the watermark needs it. All reports on word counts of a table share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 331 s, shuffle 1.41 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 554 -> 319 MB; at 6 GB of input CPU 1122 -> 992 s, shuffle 8.43 -> 5.20 GB, spill 0.08 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 822 -> 419 MB; with hot keys, at 1 GB of input CPU 320 -> 304 s, shuffle 1.41 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 554 -> 319 MB.

@@ -46,17 +46,38 @@ def word_counts(
 ) -> DataFrame:
     """``window_start, window_end, word, count`` per window and distinct word.
 
-    With ``hashtags_only`` only words starting with "#" are counted.
+    With ``hashtags_only`` only words starting with "#" are counted. A table's
+    windows are counted a minute at a time, so that a word moves once a minute and
+    not once a window. A stream keeps its counts by window, as a window is done when
+    the watermark passes it; so do windows of other lengths.
     """
     w = words(df, ts_col, text_col)
     if hashtags_only:
         w = w.where(F.col("word").startswith("#"))
+    if not df.isStreaming and (length, slide) == (WINDOW_LENGTH, WINDOW_SLIDE):
+        return _counts_by_minute(w)
     counts = w.groupBy(sliding_window("ts", length, slide).alias("window"), "word").agg(
         F.count(F.lit(1)).alias("count")
     )
     return flatten_window(counts)
 
 
+def _counts_by_minute(w: DataFrame) -> DataFrame:
+    """Counts of ``word`` in the six 20-second windows that start in each minute.
+
+    These windows cover the minute and the ten seconds after it. Each of the seven
+    ten-second steps has a counter; a window's count is the sum of two neighbours.
+    """
+    covered = w.select(sliding_window("ts", "70 seconds", "60 seconds").alias("covered"), "ts", "word")
+    step = F.floor((F.unix_micros("ts") - F.unix_micros("covered.start")) / 10_000_000)
+    steps = covered.select(F.col("covered.start").alias("window"), "word", step.alias("step"))
+    minutes = steps.groupBy("window", "word").agg(*[F.count_if(F.col("step") == i).alias(f"step_{i}") for i in range(7)])
+    sums = F.array(*[F.col(f"step_{i}") + F.col(f"step_{i + 1}") for i in range(6)])
+    counts = minutes.select("window", "word", F.posexplode(sums).alias("place", "count")).where("count > 0")
+    start = F.unix_micros("window") + F.col("place") * 10_000_000
+    return counts.select(F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + 20_000_000).alias("window_end"), "word", "count")
+
+
 def rank_words(counts: DataFrame, top: int | None = None) -> DataFrame:
     """Rank words within each window by count descending, then word.
 

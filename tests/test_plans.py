@@ -67,3 +67,9 @@ def test_word_counts_combine_before_the_shuffle(spark, sf001):
     lines = plan.splitlines()
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(window" in line)
     assert "partial_count" in lines[exchange + 1]
+
+
+def test_words_move_once_a_minute_and_not_once_a_window(spark, sf001):
+    # Windows are told apart only after the shuffle, which stands below in the plan.
+    plan = _plan(window_jobs.event_time_word_counts(spark, sf001))
+    assert "Generate posexplode" in plan.partition("Exchange")[0]

@@ -49,6 +49,28 @@ def test_word_counts_keep_empty_word(spark):
     }
 
 
+def test_word_counts_at_the_edges_of_minutes(spark):
+    seconds = [-60.000001, -60, -0.000001, 0, 9.999999, 10, 49.999999, 50, 59.999999, 60, 69.999999, 70, 3599, 3600]
+    times = [dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=round(s * 1e6)) for s in seconds]
+    rows = [(t, text) for t in times for text in ("a b", "a", None)] + [(None, "a")]
+    expected = {}
+    for t in times:
+        last = (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(seconds=10) * 10
+        for start in (last - 10, last):
+            for word in ("a", "b", "a"):
+                expected[start, word] = expected.get((start, word), 0) + 1
+    found = win.word_counts(spark.createDataFrame(rows, "ts timestamp, line string"), "ts", "line").selectExpr(
+        "unix_seconds(window_start) AS start", "unix_seconds(window_end) AS end", "word", "count"
+    ).collect()
+    assert {(r.start, r.word): r["count"] for r in found} == expected and len(found) == len(expected)
+    assert all(r.end - r.start == 20 for r in found)
+
+
+def test_word_counts_of_other_windows(spark):
+    rows = win.word_counts(_lines(spark), "ts", "line", length="10 seconds", slide="10 seconds").collect()
+    assert {(_key(r.window_start), r.word, r["count"]) for r in rows} == {(0, "a", 2), (0, "b", 1), (0, "#x", 1), (0, "", 1), (10, "b", 1), (30, "#x", 1)}
+
+
 def test_every_record_lies_in_two_windows(spark):
     total = sum(r.records for r in win.record_counts(_lines(spark), "ts").collect())
     assert total == 2 * 4
