posts_to_label_next: tell posts apart and score them by their words alone

Symptom: The query wrote 64 MB to shuffles and read 99 MB from them, for a table of 17 MB.
Evidence: Each post moved with its words and its line (35 MB, read twice), and the scored lines moved again (26 MB) for a join with the posts that have a known word.
Fix: Known words are looked up before lines are grouped into posts, so the join is gone. Posts are scored by the words they are grouped by, and lines are read for the chosen 500 posts only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 453 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.20 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 152 -> 76 MB; at 6 GB of input CPU 1984 -> 1473 s, shuffle 3.78 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 7.10 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 269 -> 202 MB; with hot keys, at 1 GB of input CPU 557 -> 472 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 152 -> 76 MB.

@@ -91,21 +91,26 @@ def posts_to_label_next(spark: SparkSession, data_dir: str, output_path: str | N
     """``rank, line_id, line, margin``: the stream lines that the classifier is least sure about, also written as CSV.
 
     Lines with the same words in the same order are one post. ``margin`` is by how
-    much the likeliest class leads the next.
+    much the likeliest class leads the next. The words are all that the classifier
+    sees, so a post is told apart and scored by them, and the lines themselves are
+    read for the chosen posts only.
     """
     model = saved_model(spark, data_dir)
     lines = read_table(spark, data_dir, FEED_LINES).select("line_id", "line")
     # Tokens hold no blanks, so joined ones stay apart.
-    worded = lines.withColumn("said", F.array_join(classifier_tokens("line"), " "))
-    distinct = worded.groupBy("said").agg(F.min(F.struct("line_id", "line")).alias("first")).select("first.*")
-    scored = clf.score(model, distinct.withColumn(clf.TEXT_COL, F.col("line")))
+    said = F.array_join(classifier_tokens("line"), " ")
+    terms = lines.select("line_id", said.alias("said")).select("line_id", "said", F.explode(F.array_distinct(F.split("said", " "))).alias("term"))
+    known = terms.join(_vocabulary(spark, model), "term").groupBy("said")
+    # A line without an id leaves its post without a smallest one.
+    distinct = known.agg(F.min("line_id").alias("line_id"), F.bool_and(F.col("line_id").isNotNull()).alias("numbered")).where("numbered")
+    scored = clf.score(model, distinct.withColumn(clf.TEXT_COL, F.col("said")))
     likely = F.sort_array("probability", asc=False)
     margin = F.round(likely[0] - F.coalesce(F.get(likely, F.lit(1)), F.lit(0.0)), 6)
-    doubts = scored.select("line_id", "line", margin.alias("margin"), clf.FILTERED_COL)
-    known = doubts.select("line_id", F.explode(F.array_distinct(clf.FILTERED_COL)).alias("term")).join(_vocabulary(spark, model), "term").select("line_id").distinct()
     order = ["margin", "line_id"]
-    chosen = doubts.drop(clf.FILTERED_COL).join(known, "line_id", "left_semi").orderBy(*order).limit(posts)
-    ranked = chosen.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "line_id", "line", "margin")
+    chosen = scored.select("said", "line_id", margin.alias("margin")).orderBy(*order).limit(posts)
+    # Only ``posts`` rows are broadcast. Should lines share an id, the words tell which is meant.
+    shown = lines.join(F.broadcast(chosen), "line_id").groupBy("said", "line_id", "margin").agg(F.min(F.when(said == F.col("said"), F.col("line"))).alias("line"))
+    ranked = shown.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "line_id", "line", "margin")
     shared_dir(spark)
     ranked = ranked.checkpoint()
     ranked.coalesce(1).write.mode("overwrite").csv(output_path or work_folder(spark, "posts-to-label"), header=True, escape='"')

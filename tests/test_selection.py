@@ -15,7 +15,7 @@ from chirpflow.plans import classifier as clf
 from chirpflow.plans import selection
 from chirpflow.plans.training import HeldOut
 from chirpflow.sources import corpus_csv
-from chirpflow.sources.tables import STATUSES_SCHEMA
+from chirpflow.sources.tables import FEED_LINES_SCHEMA, STATUSES_SCHEMA
 
 
 def test_smoothing_is_chosen_from_a_prepared_csv_and_the_model_saved(spark, sf001, scratch):
@@ -117,6 +117,31 @@ def test_copied_status_texts_look_up_the_texts_that_are_shared(spark, sf001, bro
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_posts_to_label_of_odd_lines(spark, sf001, scratch, monkeypatch):
+    train = spark.createDataFrame([("neg", "bad late"), ("neg", "bad"), ("pos", "good movie"), ("pos", "good")], "Sentiment string, SentimentText string")
+    model = clf.fit_classifier(train, clf.ClassifierSettings(min_df=1))
+    monkeypatch.setattr(review_jobs, "saved_model", lambda *_: model)
+    lines = [
+        (3, "Good, movie!"), (2, "good movie"), (2, "good movie"), (4, "movie good"), (5, "bad good"), (6, ""), (7, None), (8, "unheard of"),
+        # Lines that share an id keep their own words; a post with a line that has no id is left out.
+        (9, "the late"), (9, "bad, bad"), (10, "late movie"), (None, "late movie"),
+    ]
+    spark.createDataFrame([(i, None, line) for i, line in lines], FEED_LINES_SCHEMA).write.parquet(f"{scratch}/feed_lines.parquet")
+    found = review_jobs.posts_to_label_next(spark, scratch, f"{scratch}/csv").collect()
+    assert {(r.line_id, r.line) for r in found} == {(2, "good movie"), (4, "movie good"), (5, "bad good"), (9, "the late"), (9, "bad, bad")}
+    assert [r.rank for r in found] == [1, 2, 3, 4, 5] and [r.margin for r in found] == sorted(r.margin for r in found)
+    assert found[0].line_id == 5 and spark.read.csv(f"{scratch}/csv", header=True).count() == 5
+
+
+def test_posts_to_label_move_their_words_only(spark, sf001, scratch, monkeypatch):
+    plans = []
+    kept = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a, **b: plans.append(df._jdf.queryExecution().executedPlan().toString()) or kept(df, *a, **b))
+    review_jobs.posts_to_label_next(spark, sf001, f"{scratch}/csv")
+    # Neither the line nor a join on its id goes through a shuffle before the posts are chosen.
+    assert "SortMergeJoin" not in plans[-1] and "min(struct(line_id" not in plans[-1]
+
+
 def test_the_adapted_classifier_learns_from_lines_the_saved_one_is_sure_about(spark, sf001, scratch):
     found = {r.model: r for r in review_jobs.adapt_classifier_to_stream(spark, sf001, f"{scratch}/adapted").collect()}
     saved = model_jobs.saved_model(spark, sf001)
